@@ -76,11 +76,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (configured or f"{warehouse_dir(spark)}/_checkpoints").rstrip("/")
 
 
+def folder_key(source_folder: str) -> str:
+    """A short stable key naming an input folder."""
+    name = source_folder if "://" in source_folder else os.path.abspath(source_folder)
+    return hashlib.sha1(name.rstrip("/").encode()).hexdigest()[:12]
+
+
 def run_root(spark: SparkSession, source_folder: str, job: str) -> str:
     """Warehouse folder for one job over one input folder.
 
     Jobs over different input folders, or different jobs over the same one,
     never overwrite each other's output.
     """
-    digest = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/metered/{digest}/{job}"
+    return f"{warehouse_dir(spark)}/metered/{folder_key(source_folder)}/{job}"
