@@ -35,9 +35,18 @@ def trip_duration_mins(pickup: ColumnLike = "tpep_pickup_datetime",
     ``timestamp_ntz`` input it reads the wall clock, so the session time zone
     (and its daylight-saving jumps) never changes a duration. Negative when
     the dropoff precedes the pickup; null when either is null.
+
+    The value equals ``round(seconds / 60, 2)`` rounded half up, computed in
+    integer arithmetic: ``seconds * 100 / 60 = seconds * 5 / 3`` has a
+    fractional part of 0, 1/3 or 2/3 and is never halfway, so the nearest
+    hundredth is ``floor((10 * |seconds| + 3) / 6)`` (exact, as the quotient
+    is never within 1/6 of an integer), and dividing it by 100.0 yields the
+    same double as rounding the decimal form. This avoids a decimal
+    conversion per row in the hottest expression of the cleaning job.
     """
     seconds = F.unix_timestamp(as_column(dropoff)) - F.unix_timestamp(as_column(pickup))
-    return round_half_up(seconds / F.lit(60.0), 2)
+    hundredths = F.floor((F.abs(seconds) * 10 + 3) / F.lit(6.0))
+    return F.signum(seconds) * hundredths / F.lit(100.0)
 
 
 def hour_of_day(pickup: ColumnLike = "tpep_pickup_datetime") -> Column:
