@@ -33,6 +33,16 @@ REQUIRED_COLUMNS = {
 # column becomes bigint and everything else passes through unchanged.
 DECLARED_OPTIONAL = {"ratecodeid": "double"}
 
+# Column order of a conformed month: the standard trip record layout. Columns
+# a delivery adds beyond these follow in order of first appearance.
+TRIP_COLUMN_ORDER = (
+    "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+    "trip_distance", "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+    "cbd_congestion_fee",
+)
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -77,10 +87,17 @@ def conform_raw(df: DataFrame, require: Iterable[str] = REQUIRED_COLUMNS) -> Dat
 
 
 def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union frames by column name; a column missing from one is null there."""
+    """Union frames by column name; a column missing from one is null there.
+
+    Known trip columns come first in the standard layout order, so the
+    result does not depend on the order the deliveries are listed in.
+    """
     if not frames:
         raise ValueError("no raw trip sources given")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    known = [c for c in TRIP_COLUMN_ORDER if c in stacked.columns]
+    extra = [c for c in stacked.columns if c not in TRIP_COLUMN_ORDER]
+    return stacked.select(*known, *extra)
 
 
 def read_raw_trips(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

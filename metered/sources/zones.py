@@ -30,6 +30,8 @@ def write_zones_csv(zones: DataFrame, path: str) -> None:
 
     The lookup is a dimension of a few hundred rows, so a single writer task
     is cheap. Leading and trailing blanks are kept, and 'N/A' stays text.
+    With every field quoted, an empty text and a null are both written as
+    ``""`` and read back as null; the lookup has neither.
     """
     (zones.coalesce(1).write.mode("overwrite")
      .option("header", True)
