@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from metered.functions.columns import ColumnLike, as_column
 
-# Decimal type used when averaging money, miles and minutes. Sums of
-# decimals are exact and independent of summation order, so a mean rounded
-# to cents does not depend on how Spark partitioned the rows.
-EXACT_SUM_TYPE = "decimal(18,6)"
+# Report averages sum money, miles and minutes as whole millionths in a
+# 64-bit integer: integer sums are exact and independent of summation order,
+# so a mean rounded to cents never depends on how Spark partitioned the
+# rows, and they stay on Spark's fast primitive aggregation path. Values
+# with up to six decimals are represented exactly; a group overflows (and
+# fails loudly under ANSI mode) only beyond 9.2e12 units in total.
+EXACT_UNITS = 1_000_000
 
 
 def round_half_up(col: ColumnLike, scale: int = 2) -> Column:
@@ -68,21 +71,29 @@ def speed_mph(distance: ColumnLike = "trip_distance",
 
 
 def exact_sum(col: ColumnLike) -> Column:
-    """Order-independent sum of a finite double column, as a decimal."""
-    return F.sum(as_column(col).cast(EXACT_SUM_TYPE))
+    """Aggregate: order-independent sum of a finite column, in millionths."""
+    return F.sum(F.rint(as_column(col) * float(EXACT_UNITS)).cast("long"))
 
 
 def rounded_mean(total: ColumnLike, count: ColumnLike, scale: int = 2) -> Column:
-    """``total / count`` rounded half up to ``scale`` places, as a double.
+    """Mean from an :func:`exact_sum` total, rounded half up to ``scale`` places.
 
-    ``total`` is an exact decimal sum from :func:`exact_sum`; null when the
-    count is zero.
+    Exact: with t the total in millionths and s the millionths per rounding
+    step, the rounded mean is ``floor((2|t| + n*s) / (2*n*s))`` steps, with
+    the sign of t. Decimal division rounds its quotient at six places, which
+    can only push it up to the next integer, so one exact integer check
+    corrects the floor. Null when the count is zero.
     """
-    n = as_column(count)
-    mean = as_column(total) / F.when(n > 0, n.cast("decimal(20,0)"))
-    return F.round(mean, scale).cast("double")
+    step = EXACT_UNITS // 10 ** scale
+    t = as_column(total).cast("decimal(38,0)")
+    n = as_column(count).cast("decimal(38,0)")
+    num = F.abs(t) * 2 + n * step
+    den = n * (2 * step)
+    floor = F.floor(num / den)
+    steps = F.when(floor * den > num, floor - 1).otherwise(floor)
+    return F.when(n > 0, F.signum(t) * steps.cast("double") / float(10 ** scale))
 
 
 def rounded_avg(col: ColumnLike, scale: int = 2) -> Column:
-    """Aggregate: mean of a finite double column, rounded half up exactly."""
-    return F.round(F.avg(as_column(col).cast(EXACT_SUM_TYPE)), scale).cast("double")
+    """Aggregate: exact mean of a finite column, rounded half up."""
+    return rounded_mean(exact_sum(col), F.count(as_column(col)), scale)
