@@ -52,17 +52,22 @@ def model_frame(trips: DataFrame, features: Sequence[str] = FEATURES, label: str
     return trips.select(label, *features).dropna(how="any")
 
 
+def complete_rows(df: DataFrame, columns: Sequence[str]) -> Column:
+    """TRUE when none of ``columns`` is null or NaN (what ``dropna`` keeps)."""
+    types = dict(df.dtypes)
+    complete = F.lit(True)
+    for c in columns:
+        ok = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        complete = complete & ok
+    return complete
+
+
 def model_frame_counts(trips: DataFrame, features: Sequence[str] = FEATURES,
                        label: str = LABEL) -> DataFrame:
     """One pass: rows before and after dropping incomplete rows."""
-    cols = [label, *features]
-    complete = F.lit(True)
-    for c in cols:
-        value = F.col(c)
-        ok = value.isNotNull()
-        if dict(trips.dtypes)[c] in ("double", "float"):
-            ok = ok & ~F.isnan(value)
-        complete = complete & ok
+    complete = complete_rows(trips, [label, *features])
     return trips.agg(F.count(F.lit(1)).alias("rows_before"),
                      F.count_if(complete).alias("rows_after"))
 
@@ -126,6 +131,20 @@ def model_coefficients(spark: SparkSession, model: PipelineModel,
     return spark.createDataFrame(coefficient_rows(model, features), schema)
 
 
+def prediction_column(model: PipelineModel, features: Sequence[str] = FEATURES) -> Column:
+    """The fitted model's prediction as a plain column expression.
+
+    Sum of coefficient times feature, then the intercept, as the model
+    computes it; null when a feature is null. Lets one aggregate score and
+    evaluate rows without assembling vectors.
+    """
+    total = None
+    for name, coef in coefficient_rows(model, features)[1:]:
+        term = F.lit(coef) * F.col(name).cast("double")
+        total = term if total is None else total + term
+    return total + F.lit(float(regression_stage(model).intercept))
+
+
 def predict_fares(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus the model's unrounded, unclamped ``prediction``."""
     return model.transform(df).select(*[F.col(f"`{c}`") for c in df.columns], "prediction")

@@ -1,13 +1,17 @@
 """Demand and fare reports by pickup hour, zone and borough.
 
 Every report starts from one compact aggregate of the clean trips keyed by
-(hour_of_day, pulocationid): trip count and exact decimal sums of fare,
+(hour_of_day, pulocationid): trip count and exact integer sums of fare,
 distance and duration. That aggregate is combined map-side, so the shuffle
 carries at most 24 x zones rows per task no matter how many trips there are
 or how skewed the airport zone is. Zone names are joined to the aggregate,
 not to the trips, and every later step works on a few thousand rows.
 Averages are exact means rounded half up to cents, identical however the
 rows were partitioned.
+
+Each report accepts either clean trips or their :func:`trip_totals`; jobs
+that publish several reports compute (and persist) the totals once so the
+trips are read a single time.
 """
 
 from __future__ import annotations
@@ -23,8 +27,16 @@ PREVIEW_COLUMNS = ("tpep_pickup_datetime", "trip_distance", "fare_amount",
                    "trip_duration_mins", "hour_of_day", "speed_mph")
 
 
+TOTALS_COLUMNS = ("hour_of_day", "pulocationid", "trips", "fare_sum", "distance_sum", "duration_sum")
+
+
 def trip_totals(trips: DataFrame) -> DataFrame:
-    """Per (hour_of_day, pulocationid): trips and exact sums of the measures."""
+    """Per (hour_of_day, pulocationid): trips and exact sums of the measures.
+
+    Returns ``trips`` unchanged when it already is such a table.
+    """
+    if tuple(trips.columns) == TOTALS_COLUMNS:
+        return trips
     return trips.groupBy("hour_of_day", "pulocationid").agg(
         F.count(F.lit(1)).alias("trips"),
         exact_sum("fare_amount").alias("fare_sum"),

@@ -8,7 +8,6 @@ month C. Saved models go under the session's warehouse folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metered.operators import fare_model
 from metered.plans import monthly
@@ -56,11 +55,9 @@ def train_fare_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Ten test trips with actual fare and the trained model's prediction."""
-    month = MonthSource(spark, folder)
-    clean = month.clean()
+    clean = MonthSource(spark, folder).clean()
     result = monthly.train_fare_model(spark, clean, None)
-    labelled = fare_model.assign_split(fare_model.model_frame(clean), (0.8, 0.2), 42)
-    test = labelled.where(F.col("split") == "test").drop("split")
+    test = monthly.test_part(clean)
     return fare_model.sample_predictions(fare_model.predict_fares(result.model, test), 10)
 
 

@@ -123,12 +123,21 @@ def report_frames(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
 
 
 def export_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, root: str) -> dict[str, str]:
-    """Write each report as one headed CSV file in its own folder."""
-    written = {}
-    for name, df in report_frames(trips, zones).items():
-        path = warehouse.export_folder(root, name)
-        warehouse.write_report(df, path)
-        written[name] = path
+    """Write each report as one headed CSV file in its own folder.
+
+    The trips are aggregated once into their (hour, pickup zone) totals, a
+    table of at most 24 x zones rows that is persisted while the three
+    reports are derived from it.
+    """
+    totals = reports.trip_totals(trips).persist()
+    try:
+        written = {}
+        for name, df in report_frames(totals, zones).items():
+            path = warehouse.export_folder(root, name)
+            warehouse.write_report(df, path)
+            written[name] = path
+    finally:
+        totals.unpersist()
     return written
 
 
@@ -167,35 +176,46 @@ def train_fare_model(spark: SparkSession, trips: DataFrame, model_path: str | No
     """Split the model frame at random, fit on the training part, evaluate
     on the test part and save the fitted pipeline (overwriting).
 
-    The labelled frame is persisted once, so the split is drawn once and
-    the fit, the counts and the evaluation read the same rows.
+    Two passes over the trips and nothing cached: the fit reads the
+    training rows, then one aggregate over all rows counts the frame before
+    and after dropping incomplete rows, sizes both parts and computes the
+    test metrics. Split labels are drawn from ``rand(seed)`` over the same
+    scan in both passes, so both see the same split.
     """
-    counts = model_frame_counts_row(trips)
-    labelled = fare_model.assign_split(fare_model.model_frame(trips), weights, seed)
-    labelled = labelled.persist()
-    try:
-        sizes = {r["split"]: int(r["n"]) for r in
-                 labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        train = labelled.where(F.col("split") == "train").drop("split")
-        test = labelled.where(F.col("split") == "test").drop("split")
-        model = fare_model.fit_fare_model(train, max_iter=max_iter, reg_param=reg_param,
-                                          elastic_net=elastic_net)
-        metrics = fare_model.evaluate_predictions(fare_model.predict_fares(model, test)).first()
-    finally:
-        labelled.unpersist()
+    cols = [fare_model.LABEL, *fare_model.FEATURES]
+    labelled = fare_model.assign_split(trips.select(*cols), weights, seed)
+    complete = fare_model.complete_rows(labelled, cols)
+    is_train = complete & (F.col("split") == "train")
+    is_test = complete & (F.col("split") == "test")
+    model = fare_model.fit_fare_model(labelled.where(is_train).select(*cols), max_iter=max_iter,
+                                      reg_param=reg_param, elastic_net=elastic_net)
+    test_label = F.when(is_test, F.col(fare_model.LABEL))
+    test_pred = F.when(is_test, fare_model.prediction_column(model))
+    row = labelled.agg(
+        F.count(F.lit(1)).alias("rows_before"), F.count_if(complete).alias("rows_after"),
+        F.count_if(is_train).alias("train_rows"), F.count_if(is_test).alias("test_rows"),
+        *fare_model.error_metrics(test_label, test_pred)).first()
     if model_path is not None:
         fare_model.save_model(model, model_path)
-    result = TrainResult(model=model, model_path=model_path, rows_before=counts[0],
-                         rows_after=counts[1], train_rows=sizes.get("train", 0),
-                         test_rows=sizes.get("test", 0),
+    result = TrainResult(model=model, model_path=model_path, rows_before=int(row["rows_before"]),
+                         rows_after=int(row["rows_after"]), train_rows=int(row["train_rows"]),
+                         test_rows=int(row["test_rows"]),
                          coefficients=fare_model.coefficient_rows(model),
-                         metrics={k: metrics[k] for k in ("rmse", "mae", "r2")})
+                         metrics={k: row[k] for k in ("rmse", "mae", "r2")})
     log.info("fare model: %d rows (%d complete), train %d, test %d, rmse %.4f, r2 %.4f",
              result.rows_before, result.rows_after, result.train_rows, result.test_rows,
              result.metrics["rmse"], result.metrics["r2"])
     return result
 
 
+def test_part(trips: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> DataFrame:
+    """The test rows of :func:`train_fare_model`'s split, as model frame rows."""
+    cols = [fare_model.LABEL, *fare_model.FEATURES]
+    labelled = fare_model.assign_split(trips.select(*cols), weights, seed)
+    keep = fare_model.complete_rows(labelled, cols) & (F.col("split") == "test")
+    return labelled.where(keep).select(*cols)
+
+
 def model_frame_counts_row(trips: DataFrame) -> tuple[int, int]:
     row = fare_model.model_frame_counts(trips).first()
     return int(row["rows_before"]), int(row["rows_after"])

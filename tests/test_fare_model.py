@@ -112,3 +112,20 @@ def test_formula_comparison_single_pass_matches_columns(spark, sf0001):
         e = priced["fare_amount"] - priced[col]
         assert rows[name]["rmse"] == pytest.approx(float(np.sqrt((e ** 2).mean())), rel=1e-9)
         assert rows[name]["mae"] == pytest.approx(float(e.abs().mean()), rel=1e-9)
+
+
+def test_prediction_column_equals_model_output(spark, frame):
+    model = fare_model.fit_fare_model(frame)
+    scored = fare_model.predict_fares(model, frame).withColumn("expr", fare_model.prediction_column(model))
+    worst = scored.select(F.max(F.abs(F.col("prediction") - F.col("expr")))).first()[0]
+    assert worst < 1e-9
+
+
+def test_training_metrics_equal_scoring_the_test_part(spark, sf0001):
+    clean = MonthSource(spark, sf0001).clean()
+    result = monthly.train_fare_model(spark, clean, None)
+    test = monthly.test_part(clean)
+    assert test.count() == result.test_rows
+    m = fare_model.evaluate_predictions(fare_model.predict_fares(result.model, test)).first()
+    for k in ("rmse", "mae", "r2"):
+        assert m[k] == pytest.approx(result.metrics[k], rel=1e-9)
