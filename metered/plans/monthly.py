@@ -62,15 +62,20 @@ def clean_month(spark: SparkSession, raw: DataFrame, root: str, year: int, month
                 bounds: CleaningBounds = DEFAULT_BOUNDS) -> CleanMonthResult:
     """Clean a month of raw trips and replace its processed folder.
 
-    The funnel counts (raw rows, rows passing rules 1-6, clean rows) are
-    observed while the write streams the data, so the month is read once;
-    the written folder is then re-read to report its row and column counts.
+    The month is read once. Rows are spread by pickup hour first (the
+    rebalance that sizes the output files), then the funnel counts (raw
+    rows, rows passing rules 1-6, clean rows) are observed and the rules
+    applied in the writing tasks. Metrics of the writing (result) stage are
+    applied once per partition, so retried or speculative tasks after a
+    lost executor cannot count twice. The written folder is then re-read
+    to report its row and column counts.
     """
     path = warehouse.processed_month_folder(root, year, month)
     funnel = Observation("cleaning_funnel")
-    derived = cleaning.derive_trip_features(raw).observe(funnel, *cleaning.funnel_metrics(bounds))
-    clean = derived.where(passes_all(bounds.rules()))
-    warehouse.write_clean_trips(clean, path)
+    spread = cleaning.derive_trip_features(raw).hint("rebalance", warehouse.PARTITION_COLUMN)
+    clean = (spread.observe(funnel, *cleaning.funnel_metrics(bounds))
+             .where(passes_all(bounds.rules())))
+    warehouse.write_clean_trips(clean, path, rebalance=False)
     counts = funnel.get
     written = warehouse.read_clean_trips(spark, path)
     result = CleanMonthResult(path=path, raw_rows=int(counts["raw_rows"]),
