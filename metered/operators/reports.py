@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from metered.functions.measures import exact_sum, rounded_mean
 from metered.operators.joins import broadcast_if_small
+from metered.sources.checkpoints import materialize
 
 PREVIEW_ORDER = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "fare_amount")
 PREVIEW_COLUMNS = ("tpep_pickup_datetime", "trip_distance", "fare_amount",
@@ -45,6 +46,15 @@ def trip_totals(trips: DataFrame) -> DataFrame:
     )
 
 
+def shared_totals(trips: DataFrame) -> DataFrame:
+    """:func:`trip_totals` computed once and checkpointed, for results that
+    read the totals in several branches (each branch prunes different
+    columns, so Spark would otherwise scan the trips once per branch)."""
+    if tuple(trips.columns) == TOTALS_COLUMNS:
+        return trips
+    return materialize(trip_totals(trips))
+
+
 def _totals_by(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(
         F.sum("trips").alias("trips"),
@@ -149,6 +159,7 @@ def borough_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_analysis(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """Two rankings in one table: 'top_zones' (k busiest pickup zones) and
     'boroughs' (all boroughs), as report, rank, Zone, Borough, count."""
+    trips = shared_totals(trips)
     top = pickup_hotspots(trips, zones, k)
     top_ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("count"), "Zone", "Borough")))
@@ -167,6 +178,7 @@ def headline_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Rows: metric, Zone, Borough, hour_of_day, value. Hour ties go to the
     smaller hour.
     """
+    trips = shared_totals(trips)
     hourly = trips_by_hour(trips)
     top_zone = top_pickup_zones(trips, zones, k=1).select(
         F.lit("top_pickup_zone").alias("metric"), "Zone", "Borough",
@@ -189,6 +201,7 @@ def dashboard_series(trips: DataFrame, zones: DataFrame, k: int = 50) -> DataFra
     Charts: trips_by_hour, avg_fare_by_hour, top_pickup_zones and
     trips_by_borough; ord follows the order of the source report.
     """
+    trips = shared_totals(trips)
     hourly = trips_by_hour(trips).withColumn(
         "ord", F.row_number().over(Window.orderBy("hour_of_day")))
     top = top_pickup_zones(trips, zones, k).withColumn(

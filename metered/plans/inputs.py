@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metered.functions.rules import DEFAULT_BOUNDS, CleaningBounds
 from metered.operators.cleaning import clean_trips
+from metered.sources.checkpoints import checkpoint_dir
 from metered.sources.raw_trips import read_raw_trips
 from metered.sources.zones import read_zone_lookup
 
@@ -67,15 +68,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
-
-    Falls back to a folder inside the warehouse when the session sets none.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return (configured or f"{warehouse_dir(spark)}/_checkpoints").rstrip("/")
-
-
 def folder_key(source_folder: str) -> str:
     """A short stable key naming an input folder."""
     name = source_folder if "://" in source_folder else os.path.abspath(source_folder)
