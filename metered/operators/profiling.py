@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metered.operators.quantiles import exact_quantiles
+from metered.operators.quantiles import quantiles_from_counts, value_counts
+from metered.sources.checkpoints import materialize
 from metered.sources.raw_trips import REQUIRED_COLUMNS
 
 # Columns summarised by the numeric profile.
@@ -80,13 +81,6 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .where(F.col("value").isNotNull() & ~F.isnan("value")))
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-
-
 def _column_list(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per profiled column, ordered, so empty columns still appear."""
     names = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"))
@@ -94,39 +88,60 @@ def _column_list(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.sparkSession.range(1).select(F.inline(names))
 
 
-def _summary(df: DataFrame, columns: Sequence[str], quartiles: DataFrame) -> DataFrame:
-    stats = _moments(_long_values(df, columns))
-    out = (_column_list(df, columns)
-           .join(stats, "column_name", "left")
-           .join(quartiles, "column_name", "left"))
+def _summary(df: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
+    out = _column_list(df, columns).join(F.broadcast(stats), "column_name", "left")
     return out.orderBy("pos").select(
         "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def _moments_from_counts(counts: DataFrame) -> DataFrame:
+    """count, mean, sample std, min, max per column from (value, cnt) rows.
+
+    The variance is the two-pass sum of squared deviations from the mean,
+    over distinct values weighted by their counts (numerically stable).
+    """
+    first = counts.groupBy("column_name").agg(
+        F.sum("cnt").alias("count"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = (counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+              .groupBy("column_name")
+              .agg(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2).alias("ss")))
+    return first.join(spread, "column_name").select(
+        "column_name", "count", "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max")
+
+
 def profile_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max.
 
-    Quartiles are exact (position (count - 1) * q, linear interpolation)
-    and computed without gathering any column's values in one task.
+    The input is read once: each column's distinct values are counted
+    map-side and checkpointed, and both the moments and the exact quartiles
+    (position (count - 1) * q, linear interpolation) are computed from those
+    counts without gathering any column's values in one task.
     """
-    q = exact_quantiles(_long_values(df, columns), QUARTILES, key="column_name")
+    counts = materialize(value_counts(_long_values(df, columns), "column_name", "value"))
+    q = quantiles_from_counts(counts, QUARTILES, key="column_name")
     wide = q.groupBy("column_name").pivot("prob", list(QUARTILES)).agg(F.first("quantile"))
     wide = wide.select("column_name", *[F.col(f"`{p}`").alias(n)
                                         for p, n in zip(QUARTILES, ("q25", "q50", "q75"))])
-    return _summary(df, columns, wide)
+    return _summary(df, columns, _moments_from_counts(counts).join(wide, "column_name", "left"))
 
 
 def profile_numeric_approx(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE_COLUMNS,
                            accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """As :func:`profile_numeric`, with quartiles from a mergeable sketch
-    (rank error about count / accuracy) in the same single pass."""
-    long = _long_values(df, columns)
-    qs = long.groupBy("column_name").agg(
+    (rank error about count / accuracy): one aggregate, one pass."""
+    stats = _long_values(df, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max"),
         F.percentile_approx("value", list(QUARTILES), accuracy).alias("qs"))
-    wide = qs.select("column_name", *[F.col("qs")[i].alias(n)
-                                      for i, n in enumerate(("q25", "q50", "q75"))])
-    return _summary(df, columns, wide)
+    stats = stats.select("column_name", "count", "mean", "std", "min", "max",
+                         *[F.col("qs")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))])
+    return _summary(df, columns, stats)
 
 
 def distinct_values(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metered.sources.checkpoints import materialize
+
 DEFAULT_BUCKETS = 256
 
 
@@ -35,19 +37,23 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], key: str = "key",
                     value: str = "value", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """(key, prob, quantile) for every key of ``long`` and every prob.
 
-    ``long`` must hold no null or NaN values. The value counts feed several
-    branches of one plan; Spark reuses their shuffle instead of recounting.
+    ``long`` must hold no null or NaN values. The value counts are
+    checkpointed once, so the several branches below read them instead of
+    rescanning the input.
     """
-    return _quantiles_from_counts(value_counts(long, key, value), probs, key, value, buckets)
+    counts = materialize(value_counts(long, key, value))
+    return quantiles_from_counts(counts, probs, key, value, buckets)
 
 
-def _quantiles_from_counts(vc: DataFrame, probs: Sequence[float], key: str, value: str,
-                           buckets: int) -> DataFrame:
+def quantiles_from_counts(vc: DataFrame, probs: Sequence[float], key: str = "key",
+                          value: str = "value", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """As :func:`exact_quantiles`, from a (key, value, cnt) table of counts."""
     grid = [i / buckets for i in range(1, buckets)]
     # Bucket bounds: approximate quantiles of the distinct values per key.
     bounds = vc.groupBy(key).agg(
         F.percentile_approx(value, grid, 10 * buckets).alias("bounds"),
         F.sum("cnt").alias("n"))
+    # One row per key (the profiled columns), so broadcasting it is bounded.
     bounds = F.broadcast(bounds)
     bucketed = vc.join(bounds.select(key, "bounds"), key).select(
         key, value, "cnt",
@@ -74,7 +80,8 @@ def _quantiles_from_counts(vc: DataFrame, probs: Sequence[float], key: str, valu
                      & (F.col("rank") < F.col("offset") + F.col("bucket_rows")))
               .select(key, "bucket", "offset", "rank"))
 
-    # Rank exactly inside the wanted buckets only.
+    # Rank exactly inside the wanted buckets only; ``wanted`` has at most
+    # two rows per key and probability, so it is broadcast.
     needed = bucketed.join(F.broadcast(wanted.select(key, "bucket", "offset").distinct()),
                            [key, "bucket"])
     within = Window.partitionBy(key, "bucket").orderBy(value).rowsBetween(
