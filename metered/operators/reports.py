@@ -55,8 +55,21 @@ def shared_totals(trips: DataFrame) -> DataFrame:
     return materialize(trip_totals(trips))
 
 
-def _totals_by(totals: DataFrame, *keys: str) -> DataFrame:
-    return totals.groupBy(*keys).agg(
+def _totals_by(trips: DataFrame, *keys: str) -> DataFrame:
+    """Trips and exact sums per ``keys``, from clean trips or their totals.
+
+    From clean trips the aggregate is taken directly on ``keys`` (one
+    shuffle); from totals the partial sums are added up. Integer sums make
+    both routes give identical results.
+    """
+    if "fare_sum" not in trips.columns:
+        return trips.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum("fare_amount").alias("fare_sum"),
+            exact_sum("trip_distance").alias("distance_sum"),
+            exact_sum("trip_duration_mins").alias("duration_sum"),
+        )
+    return trips.groupBy(*keys).agg(
         F.sum("trips").alias("trips"),
         F.sum("fare_sum").alias("fare_sum"),
         F.sum("distance_sum").alias("distance_sum"),
@@ -69,7 +82,7 @@ def zone_totals(trips: DataFrame, zones: DataFrame, keep_unmatched: bool = False
 
     With ``keep_unmatched`` ids without a lookup row stay, with null names.
     """
-    per_id = _totals_by(trip_totals(trips), "pulocationid")
+    per_id = _totals_by(trips, "pulocationid")
     lookup = broadcast_if_small(zones.select("locationid", "zone", "borough", "service_zone"))
     how = "left" if keep_unmatched else "inner"
     return per_id.join(lookup, per_id["pulocationid"] == lookup["locationid"], how)
@@ -89,7 +102,7 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
 
     Hours without trips are absent. No zone join, so every clean trip counts.
     """
-    hourly = _totals_by(trip_totals(trips), "hour_of_day")
+    hourly = _totals_by(trips, "hour_of_day")
     return (hourly.select(
         "hour_of_day",
         F.col("trips").alias("trip_count"),
@@ -224,7 +237,7 @@ def dashboard_series(trips: DataFrame, zones: DataFrame, k: int = 50) -> DataFra
 
 def unmatched_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """pulocationid, trips for pickup ids that have no zone row."""
-    per_id = _totals_by(trip_totals(trips), "pulocationid")
+    per_id = _totals_by(trips, "pulocationid")
     lookup = broadcast_if_small(zones.select("locationid"))
     return (per_id.join(lookup, per_id["pulocationid"] == lookup["locationid"], "left_anti")
             .select("pulocationid", "trips")
