@@ -47,9 +47,20 @@ PUBLISHED_FORMULA = FareFormula("published", 3.60, 3.02, 0.32)
 METER_FORMULA = FareFormula("meter", 3.00, 2.50, 0.50)
 
 
+def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a null or NaN in any of ``columns`` (default: all)."""
+    return df.dropna(how="any", subset=list(columns) if columns is not None else None)
+
+
 def model_frame(trips: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """The label and features of each trip, dropping rows with a null or NaN."""
-    return trips.select(label, *features).dropna(how="any")
+    return drop_incomplete(trips.select(label, *features))
+
+
+def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES,
+                      output: str = "features") -> DataFrame:
+    """``df`` plus the features packed into one vector column."""
+    return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -73,19 +84,27 @@ def model_frame_counts(trips: DataFrame, features: Sequence[str] = FEATURES,
 
 
 def assign_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
-                 names: Sequence[str] = ("train", "test"), column: str = "split") -> DataFrame:
+                 names: Sequence[str] = ("train", "test"), column: str = "split",
+                 key: Sequence[str] | None = None) -> DataFrame:
     """Label each row with a random part, in one pass.
 
-    Each row draws one uniform number from ``rand(seed)``; consecutive
-    intervals of the normalised weights map it to a part name, so the parts
-    are disjoint and complete by construction. The draw depends on the
-    partition and the row's place in it, both fixed for a Parquet scan, so
-    a recomputed partition after a lost executor gets the same labels.
+    Each row draws one uniform number; consecutive intervals of the
+    normalised weights map it to a part name, so the parts are disjoint and
+    complete by construction. By default the draw is ``rand(seed)``, which
+    depends on the partition and the row's place in it, both fixed for a
+    Parquet scan, so a recomputed partition after a lost executor gets the
+    same labels. With ``key`` the draw is a seeded hash of those columns
+    instead: the split is then repeatable across layouts and runs, and
+    rows with equal keys share a part.
     """
     if len(weights) != len(names) or not weights:
         raise ValueError("one weight per part name is needed")
     total = float(sum(weights))
-    u = F.rand(seed)
+    if key:
+        bits = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
+        u = F.pmod(bits, F.lit(1 << 52)).cast("double") / float(1 << 52)
+    else:
+        u = F.rand(seed)
     label = None
     edge = 0.0
     for weight, name in zip(weights[:-1], names[:-1]):

@@ -244,6 +244,11 @@ def unmatched_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .orderBy(F.desc("trips"), "pulocationid"))
 
 
+def select_columns(df: DataFrame, columns) -> DataFrame:
+    """Project a named column set (the preview, model or prediction columns)."""
+    return df.select(*columns)
+
+
 def preview(df: DataFrame, n: int = 5, order_by=PREVIEW_ORDER, columns=PREVIEW_COLUMNS) -> DataFrame:
     """First n rows in a repeatable order (top-n per task, then one merge)."""
     return df.orderBy(*order_by).limit(n).select(*columns)

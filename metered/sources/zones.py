@@ -42,16 +42,21 @@ def write_zones_csv(zones: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_zones_csv(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
+ZONE_SCHEMA = "locationid int, borough string, zone string, service_zone string"
+
+
+def read_zones_csv(spark: SparkSession, path: str, infer_schema: bool = True,
+                   schema: str | None = None) -> DataFrame:
     """Read a quoted zone CSV with header.
 
-    Only an empty unquoted field is null, so the labels 'N/A' and 'Unknown'
-    are read as text. With ``infer_schema`` the id column is typed by a pass
-    over the (small) file; otherwise it is cast to int.
+    The labels 'N/A' and 'Unknown' are read as text. With an explicit
+    ``schema`` (for example :data:`ZONE_SCHEMA`) nothing is inferred; with
+    ``infer_schema`` the id column is typed by a pass over the (small) file;
+    otherwise it is read as text and cast to int.
     """
-    df = (spark.read
+    reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", infer_schema)
+    df = (reader
           .option("header", True)
-          .option("inferSchema", infer_schema)
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
           .option("encoding", "UTF-8")

@@ -129,3 +129,21 @@ def test_training_metrics_equal_scoring_the_test_part(spark, sf0001):
     m = fare_model.evaluate_predictions(fare_model.predict_fares(result.model, test)).first()
     for k in ("rmse", "mae", "r2"):
         assert m[k] == pytest.approx(result.metrics[k], rel=1e-9)
+
+
+def test_keyed_split_is_repeatable_and_follows_keys(spark):
+    df = spark.range(0, 20_000).withColumn("k", F.col("id") % 1000)
+    a = fare_model.assign_split(df, (0.8, 0.2), 42, key=["k"])
+    b = fare_model.assign_split(df.repartition(7), (0.8, 0.2), 42, key=["k"])
+    assert a.exceptAll(b).count() == 0
+    per_key = a.groupBy("k").agg(F.countDistinct("split").alias("parts"))
+    assert per_key.where("parts > 1").count() == 0
+    share = a.where("split = 'test'").count() / 20_000
+    assert abs(share - 0.2) < 0.06
+
+
+def test_drop_incomplete_counts_nan_as_missing(spark):
+    # Made-up rows: one complete, one with NaN, one with null.
+    df = spark.createDataFrame([(1.0, 2), (float("nan"), 3), (None, 4)], "a double, b int")
+    assert fare_model.drop_incomplete(df).count() == 1
+    assert fare_model.drop_incomplete(df, ["b"]).count() == 3
