@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metered.functions.rules import DEFAULT_BOUNDS, CleaningBounds
 from metered.operators.cleaning import clean_trips
-from metered.sources.checkpoints import checkpoint_dir
 from metered.sources.raw_trips import read_raw_trips
 from metered.sources.zones import read_zone_lookup
 

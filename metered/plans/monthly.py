@@ -22,8 +22,6 @@ from metered.sources.zones import read_zones_csv, write_zones_csv
 
 log = logging.getLogger(__name__)
 
-REPORTS = ("trips_by_hour", "top_pickup_zones", "borough_summary")
-
 
 def service_month(raw: DataFrame) -> tuple[int, int]:
     """The (year, month) holding most pickups of a month's raw files.

@@ -78,6 +78,5 @@ def trip(**changes):
 
 
 def trips_df(spark, rows):
-    from pyspark.sql import Row
     names = [part.strip().split(" ")[0] for part in TRIP_SCHEMA.split(",")]
     return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], TRIP_SCHEMA)

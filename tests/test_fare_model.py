@@ -147,3 +147,20 @@ def test_drop_incomplete_counts_nan_as_missing(spark):
     df = spark.createDataFrame([(1.0, 2), (float("nan"), 3), (None, 4)], "a double, b int")
     assert fare_model.drop_incomplete(df).count() == 1
     assert fare_model.drop_incomplete(df, ["b"]).count() == 3
+
+
+def test_sample_predictions_come_from_the_test_part(spark, sf0001):
+    from metered.plans import model_jobs
+    sample = model_jobs.sample_predictions(spark, sf0001).collect()
+    clean = MonthSource(spark, sf0001).clean()
+    result = monthly.train_fare_model(spark, clean, None)
+    scored = fare_model.predict_fares(result.model, monthly.test_part(clean)).collect()
+    candidates = {}
+    for r in scored:
+        key = (r["trip_distance"], r["hour_of_day"], r["trip_duration_mins"], r["fare_amount"])
+        candidates.setdefault(key, []).append(r["prediction"])
+    assert 0 < len(sample) <= 10
+    for row in sample:
+        key = (row["trip_distance"], row["hour_of_day"], row["trip_duration_mins"], row["fare_amount"])
+        assert key in candidates
+        assert any(abs(p - row["prediction"]) < 1e-9 for p in candidates[key])
