@@ -134,3 +134,31 @@ def pickup_month_profile(raw: DataFrame, bounds: CleaningBounds = DEFAULT_BOUNDS
             .groupBy(month)
             .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(clean).alias("clean_rows"))
             .orderBy(F.col("month").asc_nulls_last()))
+
+
+def resent_trip_rows(main: DataFrame, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """delivery, rows, resent_rows: rows of each later delivery that exactly
+    repeat a row of the month's main file.
+
+    Rows are compared on the main file's columns with null-safe equality
+    (both sides conformed to the declared types). The main file is reduced
+    to its distinct rows first, combined map-side, so a row copied many
+    times is a single join key and each delivery row matches at most once;
+    one aggregate then counts the delivery's rows and its repeats.
+    """
+    columns = main.columns
+    distinct_main = main.select(*columns).distinct().withColumn("_in_main", F.lit(True))
+    frames = []
+    for name, df in deliveries.items():
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"delivery {name} lacks columns {missing}")
+        cond = [df[c].eqNullSafe(distinct_main[c]) for c in columns]
+        marked = df.join(distinct_main, cond, "left")
+        frames.append(marked.agg(F.count(F.lit(1)).alias("rows"),
+                                 F.count_if(F.col("_in_main")).alias("resent_rows"))
+                      .select(F.lit(name).alias("delivery"), "rows", "resent_rows"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

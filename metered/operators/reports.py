@@ -235,6 +235,27 @@ def dashboard_series(trips: DataFrame, zones: DataFrame, k: int = 50) -> DataFra
             .unionByName(series(boroughs, "trips_by_borough", F.col("Borough"), "trip_count")))
 
 
+def trips_by_weekday_hour(trips: DataFrame) -> DataFrame:
+    """weekday (1 = Monday ... 7 = Sunday), weekday_name, hour_of_day,
+    trip_count and avg_fare: the weekly demand grid, at most 168 rows.
+
+    Weekday comes from the pickup wall clock; one aggregation keyed by
+    (weekday, hour), combined map-side.
+    """
+    weekday = (F.weekday(F.col("tpep_pickup_datetime")) + 1).alias("weekday")
+    grid = trips.groupBy(weekday, "hour_of_day").agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum("fare_amount").alias("fare_sum"))
+    names = F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.col("weekday"))
+    return grid.select(
+        F.col("weekday").cast("int").alias("weekday"), names.alias("weekday_name"), "hour_of_day",
+        F.col("trips").alias("trip_count"), rounded_mean("fare_sum", "trips").alias("avg_fare"),
+    ).orderBy("weekday", "hour_of_day")
+
+
+# Weekday names in ISO order, Monday first.
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
 def unmatched_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """pulocationid, trips for pickup ids that have no zone row."""
     per_id = _totals_by(trips, "pulocationid")

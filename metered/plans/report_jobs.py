@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metered.operators import cleaning, reports
 from metered.operators.joins import with_pickup_zone as join_pickup_zone
 from metered.plans.inputs import MonthSource
+from metered.sources.raw_trips import conform_raw
 
 
 def filter_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +129,18 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     """The data of the four dashboard charts as one long table."""
     month = MonthSource(spark, folder)
     return reports.dashboard_series(month.clean(), month.zones())
+
+
+def trips_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and average fare per weekday and pickup hour (the weekly grid)."""
+    return reports.trips_by_weekday_hour(MonthSource(spark, folder).clean())
+
+
+def resent_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each later delivery that exactly repeat a main-file row."""
+    month = MonthSource(spark, folder)
+    frames = [conform_raw(spark.read.parquet(p)) for p in month.trip_paths()]
+    main = frames[0]
+    later = {name: df.select(*main.columns) if all(c in df.columns for c in main.columns) else df
+             for name, df in zip(month.trip_files[1:], frames[1:])}
+    return cleaning.resent_trip_rows(main, later)

@@ -1,5 +1,5 @@
 SELECT borough AS "Borough", count(*) AS trip_count,
-       round(CAST(CAST(avg(fare_amount) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS avg_fare,
-       round(CAST(CAST(avg(trip_distance) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS avg_distance
+       CAST((2 * sum(CAST(round(fare_amount * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS avg_fare,
+       CAST((2 * sum(CAST(round(trip_distance * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS avg_distance
 FROM cz GROUP BY borough
 ORDER BY trip_count DESC, "Borough"

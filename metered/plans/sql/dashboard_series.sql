@@ -1,6 +1,6 @@
 , hourly AS (
   SELECT hour_of_day, count(*) AS trip_count,
-         round(CAST(CAST(avg(fare_amount) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS avg_fare
+         CAST((2 * sum(CAST(round(fare_amount * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS avg_fare
   FROM c GROUP BY hour_of_day
 ),
 top AS (

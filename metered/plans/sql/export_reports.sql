@@ -1,20 +1,20 @@
 , tbh AS (
   SELECT hour_of_day, count(*) AS n,
-         round(CAST(CAST(avg(fare_amount) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS fare,
-         round(CAST(CAST(avg(trip_distance) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS dist,
-         round(CAST(CAST(avg(trip_duration_mins) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS dur
+         CAST((2 * sum(CAST(round(fare_amount * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS fare,
+         CAST((2 * sum(CAST(round(trip_distance * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS dist,
+         CAST((2 * sum(CAST(round(trip_duration_mins * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS dur
   FROM c GROUP BY hour_of_day
 ),
 tpz AS (
   SELECT zone, borough, count(*) AS n,
-         round(CAST(CAST(avg(fare_amount) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS fare,
+         CAST((2 * sum(CAST(round(fare_amount * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS fare,
          row_number() OVER (ORDER BY count(*) DESC, zone, borough) AS pos
   FROM cz GROUP BY zone, borough
 ),
 bs AS (
   SELECT borough, count(*) AS n,
-         round(CAST(CAST(avg(fare_amount) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS fare,
-         round(CAST(CAST(avg(trip_distance) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS dist,
+         CAST((2 * sum(CAST(round(fare_amount * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS fare,
+         CAST((2 * sum(CAST(round(trip_distance * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS dist,
          row_number() OVER (ORDER BY count(*) DESC, borough) AS pos
   FROM cz GROUP BY borough
 ),

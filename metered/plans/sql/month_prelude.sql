@@ -1,6 +1,8 @@
 -- R: both trip deliveries stacked by column name with the declared types;
 -- D: R with known timestamps plus the derived measures;
--- C: the clean month. Rounding is half up on each value's decimal form.
+-- C: the clean month. Rounding is half up on each value's decimal form;
+-- report means are exact: sums of whole millionths, rounded half up with
+-- integer division (the measures averaged are positive in C).
 WITH r AS (
   SELECT CAST(vendorid AS BIGINT) AS vendorid,
          CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,

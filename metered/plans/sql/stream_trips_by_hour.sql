@@ -1,5 +1,5 @@
 SELECT hour_of_day, count(*) AS trip_count,
-       round(CAST(CAST(avg(fare_amount) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS avg_fare,
-       round(CAST(CAST(avg(trip_distance) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS avg_distance,
-       round(CAST(CAST(avg(trip_duration_mins) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS avg_duration
+       CAST((2 * sum(CAST(round(fare_amount * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS avg_fare,
+       CAST((2 * sum(CAST(round(trip_distance * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS avg_distance,
+       CAST((2 * sum(CAST(round(trip_duration_mins * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100 AS avg_duration
 FROM c GROUP BY hour_of_day ORDER BY hour_of_day
