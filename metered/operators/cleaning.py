@@ -140,25 +140,33 @@ def resent_trip_rows(main: DataFrame, deliveries: dict[str, DataFrame]) -> DataF
     """delivery, rows, resent_rows: rows of each later delivery that exactly
     repeat a row of the month's main file.
 
-    Rows are compared on the main file's columns with null-safe equality
-    (both sides conformed to the declared types). The main file is reduced
-    to its distinct rows first, combined map-side, so a row copied many
-    times is a single join key and each delivery row matches at most once;
-    one aggregate then counts the delivery's rows and its repeats.
+    Rows are compared on the main file's columns (both sides conformed to
+    the declared types); nulls match nulls and NaN matches NaN, as in a
+    grouping. Instead of a join, all files are stacked and grouped by row
+    content once: identical rows collapse map-side (a row copied a billion
+    times is one group per task), each group records whether the main file
+    holds it and how often each delivery does, and one global aggregate
+    adds those counts up.
     """
     columns = main.columns
-    distinct_main = main.select(*columns).distinct().withColumn("_in_main", F.lit(True))
-    frames = []
+    names = list(deliveries)
     for name, df in deliveries.items():
         missing = [c for c in columns if c not in df.columns]
         if missing:
             raise ValueError(f"delivery {name} lacks columns {missing}")
-        cond = [df[c].eqNullSafe(distinct_main[c]) for c in columns]
-        marked = df.join(distinct_main, cond, "left")
-        frames.append(marked.agg(F.count(F.lit(1)).alias("rows"),
-                                 F.count_if(F.col("_in_main")).alias("resent_rows"))
-                      .select(F.lit(name).alias("delivery"), "rows", "resent_rows"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    source = "_delivery"
+    stacked = main.select(*columns, F.lit(None).cast("int").alias(source))
+    for i, name in enumerate(names):
+        stacked = stacked.unionByName(deliveries[name].select(*columns, F.lit(i).alias(source)))
+    per_row = stacked.groupBy(*columns).agg(
+        F.max(F.col(source).isNull()).alias("in_main"),
+        *[F.count_if(F.col(source) == i).alias(f"n{i}") for i in range(len(names))])
+    totals = per_row.agg(
+        *[F.sum(f"n{i}").alias(f"rows{i}") for i in range(len(names))],
+        *[F.sum(F.when(F.col("in_main"), F.col(f"n{i}")).otherwise(0)).alias(f"resent{i}")
+          for i in range(len(names))])
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("delivery"), F.coalesce(F.col(f"rows{i}"), F.lit(0)).alias("rows"),
+                 F.coalesce(F.col(f"resent{i}"), F.lit(0)).alias("resent_rows"))
+        for i, name in enumerate(names)])
+    return totals.select(F.inline(rows))

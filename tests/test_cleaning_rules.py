@@ -116,3 +116,13 @@ def test_funnel_adds_up(spark, sf0001):
     assert funnel["removed_rows"] == funnel["raw_rows"] - funnel["clean_rows"]
     assert funnel["raw_rows"] >= funnel["after_value_rules"] >= funnel["clean_rows"]
     assert not math.isnan(funnel["raw_rows"])
+
+
+def test_resent_rows_match_null_safely_and_count_copies(spark):
+    base = [trip(), trip(fare_amount=11.0), trip(passenger_count=None), trip(tip_amount=NAN)]
+    main = conform_raw(trips_df(spark, base + [trip()] * 5))        # a row copied five more times
+    late_rows = [trip(), trip(), trip(passenger_count=None), trip(tip_amount=NAN),
+                 trip(fare_amount=12.0), trip(store_and_fwd_flag=" N")]
+    late = conform_raw(trips_df(spark, late_rows))
+    got = cleaning.resent_trip_rows(main, {"late": late}).collect()
+    assert [(r["delivery"], r["rows"], r["resent_rows"]) for r in got] == [("late", 6, 4)]
