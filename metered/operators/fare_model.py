@@ -4,8 +4,9 @@ evaluation, all on Spark and MLlib.
 With six features, MLlib's ``auto`` solver fits through the normal
 equations: one distributed pass aggregates a 7 x 7 Gram matrix and the
 label moments, and the small elastic-net problem is then solved on the
-driver. The cost is one scan of the training data whatever its size; no
-per-iteration pass over the data is needed.
+driver, so no pass over the data is needed per iteration. (MLlib adds a
+second pass for its training summary; the fit persists its input so the
+trips are still scanned once.)
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -125,10 +127,24 @@ def fare_pipeline(features: Sequence[str] = FEATURES, label: str = LABEL, max_it
 
 def fit_fare_model(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
                    max_iter: int = 10, reg_param: float = 0.1, elastic_net: float = 0.8,
-                   tol: float = 1e-6) -> PipelineModel:
+                   tol: float = 1e-6, persist_input: bool = True) -> PipelineModel:
     """Fit the pipeline; the minimised objective is MLlib's standardised
-    least squares plus ``reg_param * (elastic_net * L1 + (1 - elastic_net) / 2 * L2)``."""
-    return fare_pipeline(features, label, max_iter, reg_param, elastic_net, tol).fit(train)
+    least squares plus ``reg_param * (elastic_net * L1 + (1 - elastic_net) / 2 * L2)``.
+
+    MLlib reads the training rows twice (the normal-equation statistics,
+    then its training summary), so by default the label and feature
+    columns are persisted (memory, spilling to disk) for the duration of
+    the fit: the trips are scanned and cleaned once, and a lost executor's
+    blocks are recomputed from the scan.
+    """
+    frame = train.select(label, *features)
+    if persist_input:
+        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fare_pipeline(features, label, max_iter, reg_param, elastic_net, tol).fit(frame)
+    finally:
+        if persist_input:
+            frame.unpersist()
 
 
 def regression_stage(model: PipelineModel) -> LinearRegressionModel:
