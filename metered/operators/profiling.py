@@ -40,16 +40,12 @@ def profile_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()])
 
 
-def _schema_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def profile_schema(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """table_name, position, column_name, data_type as read (footer metadata)."""
     rows = [(name, i, f.name, f.dataType.simpleString())
             for name, df in tables.items() for i, f in enumerate(df.schema.fields, start=1)]
-    return _schema_rows(spark, rows,
-                        "table_name string, position int, column_name string, data_type string")
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string")
 
 
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:

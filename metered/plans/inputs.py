@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metered.functions.rules import DEFAULT_BOUNDS, CleaningBounds
 from metered.operators.cleaning import clean_trips
 from metered.sources.raw_trips import read_raw_trips
+from metered.sources.warehouse import path_exists
 from metered.sources.zones import read_zone_lookup
 
 # File names of a month's deliveries: the main trip file first, later
@@ -24,14 +25,12 @@ TRIP_FILES = ("trip_records", "late_trip_records")
 ZONE_FILE = "zone_lookup"
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` in ``folder``: ``name.parquet`` or ``name``."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``: ``name.parquet`` if it exists,
+    else ``name`` (a file or a folder of Parquet files)."""
     base = folder.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base and not base.startswith("file:"):
-        return candidate
-    local = candidate[5:] if candidate.startswith("file:") else candidate
-    return candidate if os.path.exists(local) else f"{base}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{base}/{name}"
 
 
 @dataclass
@@ -45,10 +44,10 @@ class MonthSource:
     bounds: CleaningBounds = field(default=DEFAULT_BOUNDS)
 
     def trip_paths(self) -> list[str]:
-        return [table_path(self.folder, name) for name in self.trip_files]
+        return [table_path(self.spark, self.folder, name) for name in self.trip_files]
 
     def zone_path(self) -> str:
-        return table_path(self.folder, self.zone_file)
+        return table_path(self.spark, self.folder, self.zone_file)
 
     def raw(self) -> DataFrame:
         """R: every delivery, conformed to the declared types and stacked."""

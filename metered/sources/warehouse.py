@@ -49,11 +49,21 @@ def export_folder(root: str, report: str) -> str:
     return f"{root.rstrip('/')}/exports/{report}"
 
 
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the immediate subfolders of ``path`` (file system metadata)."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the immediate subfolders of ``path`` (file system metadata)."""
+    fs, hadoop_path = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
@@ -63,7 +73,9 @@ def land_deliveries(deliveries: Sequence[tuple[str, DataFrame]], raw_month: str)
     """Write each raw delivery, unchanged, under ``delivery=<name>``.
 
     The first write replaces the whole month folder; later deliveries are
-    appended beside it, each keeping its own column types.
+    appended beside it, each keeping its own column types. Landing is
+    idempotent: a landing stopped between deliveries is repaired by
+    landing the month again.
     """
     written = []
     for i, (name, df) in enumerate(deliveries):
