@@ -271,7 +271,10 @@ def select_columns(df: DataFrame, columns) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 5, order_by=PREVIEW_ORDER, columns=PREVIEW_COLUMNS) -> DataFrame:
-    """First n rows in a repeatable order (top-n per task, then one merge)."""
+    """First n rows in a repeatable order (top-n per task, then one merge);
+    with ``order_by=None`` any n rows, read from the first splits only."""
+    if order_by is None:
+        return df.limit(n).select(*columns)
     return df.orderBy(*order_by).limit(n).select(*columns)
 
 
