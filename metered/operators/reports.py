@@ -235,6 +235,25 @@ def dashboard_series(trips: DataFrame, zones: DataFrame, k: int = 50) -> DataFra
             .unionByName(series(boroughs, "trips_by_borough", F.col("Borough"), "trip_count")))
 
 
+def dropoff_zone_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zone, Borough, dropoff_count, avg_fare, avg_distance per drop-off
+    zone text pair, busiest first (ties by Zone, then Borough).
+
+    The drop-off counterpart of the pickup reports: trips are totalled per
+    drop-off id (map-side), then the totals join the checked lookup, so
+    trips whose drop-off id has no zone row drop out.
+    """
+    per_id = _totals_by(trips, "dolocationid")
+    lookup = broadcast_if_small(zones.select("locationid", "zone", "borough"))
+    joined = per_id.join(lookup, per_id["dolocationid"] == lookup["locationid"], "inner")
+    return (_totals_by(joined, "zone", "borough").select(
+        F.col("zone").alias("Zone"), F.col("borough").alias("Borough"),
+        F.col("trips").alias("dropoff_count"),
+        rounded_mean("fare_sum", "trips").alias("avg_fare"),
+        rounded_mean("distance_sum", "trips").alias("avg_distance"),
+    ).orderBy(F.desc("dropoff_count"), "Zone", "Borough"))
+
+
 def trips_by_weekday_hour(trips: DataFrame) -> DataFrame:
     """weekday (1 = Monday ... 7 = Sunday), weekday_name, hour_of_day,
     trip_count and avg_fare: the weekly demand grid, at most 168 rows.

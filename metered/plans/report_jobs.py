@@ -131,6 +131,12 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_series(month.clean(), month.zones())
 
 
+def dropoff_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, average fare and distance per drop-off zone, busiest first."""
+    month = MonthSource(spark, folder)
+    return reports.dropoff_zone_summary(month.clean(), month.zones())
+
+
 def trips_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and average fare per weekday and pickup hour (the weekly grid)."""
     return reports.trips_by_weekday_hour(MonthSource(spark, folder).clean())
