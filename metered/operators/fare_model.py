@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metered.operators.joins import broadcast_if_small
+
 LABEL = "fare_amount"
 # Model features, in the order of the coefficient vector; hour and zone ids
 # enter as plain numbers.
@@ -236,3 +238,27 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def fare_residuals_by_zone(trips: DataFrame, zones: DataFrame, model: PipelineModel,
+                           max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Zone, Borough, trips, mean_error, rmse of the model per pickup zone.
+
+    error = fare_amount - prediction over complete model rows. Errors are
+    summed per pickup id map-side (the prediction is a column expression,
+    no vectors), the sums join the size-checked lookup and ids sharing both
+    names merge. Busiest zones first, ties by Zone then Borough.
+    """
+    frame = model_frame(trips)
+    e = F.col(LABEL) - prediction_column(model)
+    per_id = frame.groupBy("pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(e).alias("err_sum"), F.sum(e * e).alias("sq_sum"))
+    lookup = broadcast_if_small(zones.select("locationid", "zone", "borough"), max_broadcast_rows)
+    joined = per_id.join(lookup, per_id["pulocationid"] == lookup["locationid"], "inner")
+    groups = joined.groupBy("zone", "borough").agg(
+        F.sum("trips").alias("trips"), F.sum("err_sum").alias("err_sum"), F.sum("sq_sum").alias("sq_sum"))
+    return (groups.select(
+        F.col("zone").alias("Zone"), F.col("borough").alias("Borough"), "trips",
+        (F.col("err_sum") / F.col("trips")).alias("mean_error"),
+        F.sqrt(F.col("sq_sum") / F.col("trips")).alias("rmse"))
+        .orderBy(F.desc("trips"), "Zone", "Borough"))

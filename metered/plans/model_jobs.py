@@ -105,3 +105,11 @@ def apply_fare_formula(spark: SparkSession, folder: str) -> DataFrame:
 def fare_formula_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the published formula and the meter rates on the clean month."""
     return fare_model.fare_formula_comparison(MonthSource(spark, folder).clean())
+
+
+def fare_residuals_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error and RMSE of the whole-month fare model per pickup zone."""
+    month = MonthSource(spark, folder)
+    clean = month.clean()
+    model = fare_model.fit_fare_model(fare_model.model_frame(clean))
+    return fare_model.fare_residuals_by_zone(clean, month.zones(), model)

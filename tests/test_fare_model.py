@@ -164,3 +164,21 @@ def test_sample_predictions_come_from_the_test_part(spark, sf0001):
         key = (row["trip_distance"], row["hour_of_day"], row["trip_duration_mins"], row["fare_amount"])
         assert key in candidates
         assert any(abs(p - row["prediction"]) < 1e-9 for p in candidates[key])
+
+
+def test_residuals_by_zone_match_a_direct_computation(spark, sf0001):
+    month = MonthSource(spark, sf0001)
+    clean = month.clean()
+    model = fare_model.fit_fare_model(fare_model.model_frame(clean))
+    got = {(r["Zone"], r["Borough"]): r for r in
+           fare_model.fare_residuals_by_zone(clean, month.zones(), model).collect()}
+    scored = fare_model.predict_fares(model, fare_model.model_frame(clean)).toPandas()
+    zones = month.zones().toPandas()
+    merged = scored.merge(zones, left_on="pulocationid", right_on="locationid")
+    merged["e"] = merged["fare_amount"] - merged["prediction"]
+    for (zone, borough), g in merged.groupby(["zone", "borough"]):
+        row = got[(zone, borough)]
+        assert row["trips"] == len(g)
+        assert row["mean_error"] == pytest.approx(g["e"].mean(), rel=1e-9, abs=1e-9)
+        assert row["rmse"] == pytest.approx(float(np.sqrt((g["e"] ** 2).mean())), rel=1e-9)
+    assert len(got) == merged.groupby(["zone", "borough"]).ngroups
