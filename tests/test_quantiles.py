@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from metered.operators.profiling import profile_numeric, profile_numeric_approx
 from metered.operators.quantiles import exact_quantiles
@@ -59,3 +61,22 @@ def test_approximate_quartiles_are_close_in_rank(spark, sf001):
             lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
             assert row[col] == pytest.approx(float(np.percentile(values, q * 100)), rel=1e-12)
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]),
+                          st.one_of(st.sampled_from([0.0, 1.0, -2.5, 7.25]),
+                                    st.floats(-1e6, 1e6, allow_nan=False))),
+                min_size=1, max_size=60),
+       st.sampled_from([2, 3, 8]))
+def test_exact_quantiles_property(spark, pairs, buckets):
+    long = spark.createDataFrame(pairs, "key string, value double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["key"], r["prob"]): r["quantile"]
+           for r in exact_quantiles(long, probs, buckets=buckets).collect()}
+    for key in {k for k, _ in pairs}:
+        values = np.array([v for k, v in pairs if k == key])
+        for q in probs:
+            assert got[(key, q)] == pytest.approx(float(np.percentile(values, q * 100)),
+                                                  rel=1e-9, abs=1e-6)
