@@ -60,6 +60,28 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+# State partitions of the aggregating streams. Their state is keyed by pickup
+# hour or zone id, so it stays a few hundred rows at any input size; a few
+# partitions avoid hundreds of near-empty state stores per micro-batch.
+STATE_PARTITIONS = 8
+
+
+def _start_with_state_partitions(spark: SparkSession, writer, partitions: int) -> StreamingQuery:
+    """Start ``writer`` with ``partitions`` shuffle partitions for its state.
+
+    A stream fixes its state partitioning at its first start and keeps it
+    in the checkpoint, so the session setting only matters then; it is
+    restored right after the start.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def stream_clean_trips(spark: SparkSession, feeds: Sequence[Feed], table_path: str,
                        checkpoint: str, bounds: CleaningBounds = DEFAULT_BOUNDS,
                        available_now: bool = True, interval: str = "1 minute",
@@ -92,7 +114,8 @@ def _replace(df: DataFrame, path: str) -> None:
 def stream_trips_by_hour(spark: SparkSession, feeds: Sequence[Feed], report_path: str,
                          checkpoint: str, bounds: CleaningBounds = DEFAULT_BOUNDS,
                          available_now: bool = True, interval: str = "1 minute",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep the trips-by-hour report current as trip files arrive.
 
     Running totals per pickup hour (count and exact sums) live in the state
@@ -112,14 +135,16 @@ def stream_trips_by_hour(spark: SparkSession, feeds: Sequence[Feed], report_path
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_with_state_partitions(spark, _trigger(writer, available_now, interval),
+                                        state_partitions)
 
 
 def stream_pickup_zone_counts(spark: SparkSession, feeds: Sequence[Feed], zones: DataFrame,
                               counts_path: str, checkpoint: str,
                               bounds: CleaningBounds = DEFAULT_BOUNDS, available_now: bool = True,
                               interval: str = "1 minute",
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep running pickup counts per (Zone, Borough) as trip files arrive.
 
     The state holds one count per pickup zone id; each micro-batch joins
@@ -138,7 +163,8 @@ def stream_pickup_zone_counts(spark: SparkSession, feeds: Sequence[Feed], zones:
 
     writer = (per_id.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_with_state_partitions(spark, _trigger(writer, available_now, interval),
+                                        state_partitions)
 
 
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
