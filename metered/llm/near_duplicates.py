@@ -206,7 +206,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     chances = stored(nodes.join(sets.select("doc_id", "tokens"), "doc_id").repartition("leaf").sortWithinPartitions("leaf")
                      .select("leaf", "tree", "doc_id", "n_shingles", "tokens")
                      .mapInArrow(lambda b: _estimate(b, percent / 100), "leaf long, doc_id long"), "chances")
-    edges = (docs.join(chances, "doc_id").select("leaf", "doc_id", "text").repartition("leaf").sortWithinPartitions("leaf")
+    # Merged at every size: which documents have a chance grows with the corpus.
+    edges = (docs.join(chances.hint("merge"), "doc_id").select("leaf", "doc_id", "text").repartition("leaf").sortWithinPartitions("leaf")
              .mapInArrow(lambda b: _compare(b, shingle_words, percent), "u long, v long"))
     joined = connected_components(edges).withColumnRenamed("node", "doc_id")
     classes = (sets.join(joined, "doc_id", "left")
