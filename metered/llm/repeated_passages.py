@@ -37,8 +37,8 @@ OFFSETS = WINDOW - ANCHOR + 1  # places an anchor can take in a window
 BEFORE, AFTER = OFFSETS - 1, WINDOW - ANCHOR
 AROUND = BEFORE + ANCHOR + AFTER
 BLOCK_BYTES = 8 << 20
-PIECE = 1 << 20
-ROWS_AT_ONCE = 1 << 14
+PIECE = 1 << 16
+ROWS_AT_ONCE = 1 << 11
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
@@ -48,10 +48,6 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def substring_hashes(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    return mix((sums[starts + size] - sums[starts]) * powers(len(sums))[1][starts])
-
-
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all windows within one document.
 
@@ -69,15 +65,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         piece = data[a:a + PIECE + WINDOW - 1]
         sums = prefix_hashes(piece)
         n = len(piece) - ANCHOR + 1
-        own = substring_hashes(sums, np.arange(n), ANCHOR)
-        keyed = (own & ~np.uint64((1 << 21) - 1)) | np.arange(n, dtype=np.uint64)
-        # Sliding minimum over OFFSETS values from block-wise running minima.
-        padded = np.concatenate([keyed, np.full(-n % OFFSETS, np.uint64(2**64 - 1))]).reshape(-1, OFFSETS)
-        left = np.minimum.accumulate(padded, axis=1).ravel()
-        right = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-        least = np.minimum(right[:n - OFFSETS + 1], left[OFFSETS - 1:n])
+        own = (sums[ANCHOR:] - sums[:n]) * powers(len(piece))[1][:n]
+        own ^= own >> np.uint64(32)
+        own *= np.uint64(0xD6E8FEB86659FD93)
+        # Sliding minimum over OFFSETS values, from minima over powers of two.
+        least = (own & ~np.uint64((1 << 21) - 1)) | np.arange(n, dtype=np.uint64)
+        width = 1
+        while 2 * width <= OFFSETS:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        least = np.minimum(least[:n - OFFSETS + 1], least[OFFSETS - width:])
         least = least[room[a:a + len(least)]]
-        at = np.unique((least & np.uint64((1 << 21) - 1)).astype(np.int64))
+        at = (least & np.uint64((1 << 21) - 1)).astype(np.int64)
+        at = at[np.append(True, at[1:] != at[:-1])] if len(at) else at  # the minimum only moves forward
         found.append(at + a)
         hashes.append(own[at])
     if not found:

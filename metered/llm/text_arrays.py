@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 16
 SLICE_BYTES = 4 << 20
 
 WHITESPACE = np.zeros(256, dtype=bool)
