@@ -17,44 +17,46 @@ import zlib
 import numpy as np
 
 BLOCK = 4096
-SLOTS = 1 << 12  # remembered contexts per block and order
+SLOTS = 1 << 10  # remembered contexts per block and order
 MIX_BITS = 12
 FREQUENCY_BITS = 20
 TRUST = 8  # levels of trust in a prediction
 LOW = np.uint64(1 << 31)
 
 #: Share of the code space, out of 2**MIX_BITS, for a prediction that held so many times.
-_SHARES = np.array([[0, 300, 1200, 2000, 2600, 3000, 3300, 3500], [0, 150, 250, 300, 300, 300, 250, 200]])
+_FIRST = np.array([0, 300, 1200, 2000, 2600, 3000, 3300, 3500])
+#: The same for the order-1 prediction, by how often the order-2 one held.
+_SECOND = np.vstack([_FIRST, np.tile([0, 150, 250, 300, 300, 300, 250, 200], (TRUST - 1, 1))]).ravel()
 
 
 class _Model:
-    """Predictions of all blocks at one position."""
+    """Predictions of all blocks at one position.
+
+    A context's entry holds the id that followed it, times ``TRUST``, plus
+    how often that held of late.
+    """
 
     def __init__(self, blocks: int):
         self.row = np.arange(blocks) * SLOTS
-        self.next = np.zeros((2, blocks * SLOTS), dtype=np.int32)
-        self.trust = np.zeros((2, blocks * SLOTS), dtype=np.uint8)
-        self.last = np.zeros((2, blocks), dtype=np.int64)
+        self.entries = [np.zeros(blocks * SLOTS, dtype=np.int64) for _ in range(2)]
+        self.one = self.two = np.zeros(blocks, dtype=np.int64)
 
     def predict(self):
         """Predicted ids and their shares, order 2 first."""
-        one, two = self.last
-        self.slots = (self.row + ((one * 40503 + two * 30011) >> 3) % SLOTS, self.row + (one * 40503 >> 3) % SLOTS)
-        ids = [self.next[i][s] for i, s in enumerate(self.slots)]
-        self.held = [self.trust[i][s] for i, s in enumerate(self.slots)]
-        self.ids = ids
-        first = _SHARES[0][self.held[0]]
-        second = np.where(self.held[0] > 0, _SHARES[1][self.held[1]], _SHARES[0][self.held[1]])
-        second = np.where(ids[0] == ids[1], 0, second)
-        return ids, first, second
+        one = self.one * 40503
+        self.slots = [self.row + ((one + self.two * 30011 >> 3) & SLOTS - 1), self.row + (one >> 3 & SLOTS - 1)]
+        self.found = [entries.take(slots) for entries, slots in zip(self.entries, self.slots)]
+        trust = [found & TRUST - 1 for found in self.found]
+        ids = self.ids = [found >> 3 for found in self.found]
+        return ids, _FIRST.take(trust[0]), _SECOND.take(trust[0] * TRUST + trust[1]) * (ids[0] != ids[1])
 
     def learn(self, actual: np.ndarray) -> None:
-        for i, slots in enumerate(self.slots):
-            right = self.ids[i] == actual
-            held = self.held[i]
-            self.trust[i][slots] = np.where(right, np.minimum(held + 1, TRUST - 1), np.where(held > 2, held >> 1, 1))
-            self.next[i][slots] = np.where(right | (held <= 2), actual, self.ids[i])
-        self.last[1], self.last[0] = self.last[0], actual
+        fresh = actual * TRUST + 1
+        for entries, slots, found, ids in zip(self.entries, self.slots, self.found, self.ids):
+            trust = found & TRUST - 1
+            wrong = np.where(trust > 2, found - trust + (trust >> 1), fresh)
+            entries[slots] = np.where(ids == actual, found + (trust < TRUST - 1), wrong)
+        self.two, self.one = self.one, actual
 
 
 def frequencies(ids: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -106,7 +108,8 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[bytes, list[bytes], np.nda
         words[out, used[out]] = now[full].astype(np.uint32)
         used[out] += 1
         now[full] >>= np.uint64(32)
-        state[who] = ((now // share) << np.uint64(bits)) + now % share + start
+        whole_shares = now // share
+        state[who] = (whole_shares << np.uint64(bits)) + (now - whole_shares * share) + start
 
     every = np.arange(blocks)
     for t in range(length - 1, -1, -1):
