@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from metered.plans import monthly, profile_jobs, report_jobs
-from metered.plans.inputs import MonthSource
+from metered.plans.inputs import MONTH, YEAR, MonthSource
 
 # Reports that the command line can print, by name.
 REPORTS = {
@@ -41,8 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     month = commands.add_parser("monthly", help="land, clean, register, export and train one month")
     month.add_argument("--input", required=True)
     month.add_argument("--root", required=True)
-    month.add_argument("--year", type=int)
-    month.add_argument("--month", type=int)
+    month.add_argument("--year", type=int, default=YEAR)
+    month.add_argument("--month", type=int, default=MONTH)
     month.add_argument("--database", default="taxi_warehouse")
     report = commands.add_parser("report", help="print one report of a month")
     report.add_argument("name", choices=sorted(REPORTS))
@@ -60,9 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     source = MonthSource(spark, args.input)
     deliveries = [(name, spark.read.parquet(path))
                   for name, path in zip(source.trip_files, source.trip_paths())]
-    year, month = ((args.year, args.month) if args.year and args.month
-                   else monthly.service_month(source.raw()))
-    result = monthly.monthly_run(spark, deliveries, source.zones(), args.root, year, month,
+    result = monthly.monthly_run(spark, deliveries, source.zones(), args.root, args.year, args.month,
                                  args.database, source.bounds)
     for step, name, value in result.summary_rows():
         print(f"{step:9s} {name:28s} {value:,.6g}")

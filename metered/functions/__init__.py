@@ -4,7 +4,6 @@ from metered.functions.measures import (
     exact_sum,
     hour_of_day,
     round_half_up,
-    rounded_avg,
     rounded_mean,
     speed_mph,
     trip_duration_mins,
@@ -19,7 +18,6 @@ __all__ = [
     "hour_of_day",
     "passes_all",
     "round_half_up",
-    "rounded_avg",
     "rounded_mean",
     "speed_mph",
     "trip_duration_mins",

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from metered.functions.columns import ColumnLike, as_column
 
-# Report averages sum money, miles and minutes as whole millionths in a
-# 64-bit integer: integer sums are exact and independent of summation order,
-# so a mean rounded to cents never depends on how Spark partitioned the
-# rows, and they stay on Spark's fast primitive aggregation path. Values
-# with up to six decimals are represented exactly; a group overflows (and
-# fails loudly under ANSI mode) only beyond 9.2e12 units in total.
+# Report averages sum money, miles and minutes as whole millionths: integer
+# sums are exact and independent of summation order, so a mean rounded to
+# cents never depends on how Spark partitioned the rows. Whole units and the
+# millionths left over are summed as two 64-bit integers, which stay on
+# Spark's fast primitive aggregation path and hold any total of up to 9.2e18
+# units over 9.2e12 rows; the total is a decimal. Values with up to six
+# decimals are represented exactly.
 EXACT_UNITS = 1_000_000
 
 
@@ -72,7 +73,10 @@ def speed_mph(distance: ColumnLike = "trip_distance",
 
 def exact_sum(col: ColumnLike) -> Column:
     """Aggregate: order-independent sum of a finite column, in millionths."""
-    return F.sum(F.rint(as_column(col) * float(EXACT_UNITS)).cast("long"))
+    millionths = F.rint(as_column(col) * float(EXACT_UNITS)).cast("long")
+    whole = F.sum(F.call_function("div", millionths, F.lit(EXACT_UNITS)))
+    rest = F.sum(millionths % EXACT_UNITS)
+    return (whole.cast("decimal(20,0)") * F.lit(EXACT_UNITS).cast("decimal(7,0)") + rest).cast("decimal(38,0)")
 
 
 def rounded_mean(total: ColumnLike, count: ColumnLike, scale: int = 2) -> Column:
@@ -92,8 +96,3 @@ def rounded_mean(total: ColumnLike, count: ColumnLike, scale: int = 2) -> Column
     floor = F.floor(num / den)
     steps = F.when(floor * den > num, floor - 1).otherwise(floor)
     return F.when(n > 0, F.signum(t) * steps.cast("double") / float(10 ** scale))
-
-
-def rounded_avg(col: ColumnLike, scale: int = 2) -> Column:
-    """Aggregate: exact mean of a finite column, rounded half up."""
-    return rounded_mean(exact_sum(col), F.count(as_column(col)), scale)

@@ -142,8 +142,9 @@ def resent_trip_rows(main: DataFrame, deliveries: dict[str, DataFrame]) -> DataF
 
     Rows are compared on the main file's columns (both sides conformed to
     the declared types); nulls match nulls and NaN matches NaN, as in a
-    grouping. Instead of a join, all files are stacked and grouped by row
-    content once: identical rows collapse map-side (a row copied a billion
+    grouping. Instead of a join, all files are stacked and grouped once by a
+    128-bit digest of the row, so a shuffled row is a few numbers however many
+    columns it has: identical rows collapse map-side (a row copied a billion
     times is one group per task), each group records whether the main file
     holds it and how often each delivery does, and one global aggregate
     adds those counts up.
@@ -158,7 +159,10 @@ def resent_trip_rows(main: DataFrame, deliveries: dict[str, DataFrame]) -> DataF
     stacked = main.select(*columns, F.lit(None).cast("int").alias(source))
     for i, name in enumerate(names):
         stacked = stacked.unionByName(deliveries[name].select(*columns, F.lit(i).alias(source)))
-    per_row = stacked.groupBy(*columns).agg(
+    # Hashes pass over nulls, so the digest also covers which columns are null.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    digest = [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_digest{seed}") for seed in (1, 2)]
+    per_row = stacked.groupBy(*digest).agg(
         F.max(F.col(source).isNull()).alias("in_main"),
         *[F.count_if(F.col(source) == i).alias(f"n{i}") for i in range(len(names))])
     totals = per_row.agg(

@@ -51,6 +51,12 @@ PUBLISHED_FORMULA = FareFormula("published", 3.60, 3.02, 0.32)
 METER_FORMULA = FareFormula("meter", 3.00, 2.50, 0.50)
 
 
+# What tells one trip from another: a seeded hash of these columns puts a trip
+# into the same part of a split in every pass and for every file layout.
+SPLIT_KEY = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid",
+             "trip_distance", "fare_amount", "total_amount")
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of ``columns`` (default: all)."""
     return df.dropna(how="any", subset=list(columns) if columns is not None else None)
@@ -61,10 +67,14 @@ def model_frame(trips: DataFrame, features: Sequence[str] = FEATURES, label: str
     return drop_incomplete(trips.select(label, *features))
 
 
+def _assembler(features: Sequence[str], output: str) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=output)
+
+
 def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES,
                       output: str = "features") -> DataFrame:
     """``df`` plus the features packed into one vector column."""
-    return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
+    return _assembler(features, output).transform(df)
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -121,7 +131,7 @@ def assign_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int
 def fare_pipeline(features: Sequence[str] = FEATURES, label: str = LABEL, max_iter: int = 10,
                   reg_param: float = 0.1, elastic_net: float = 0.8, tol: float = 1e-6) -> Pipeline:
     """Feature assembler and elastic-net linear regression as one pipeline."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = _assembler(features, "features")
     regression = LinearRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
                                   regParam=reg_param, elasticNetParam=elastic_net, tol=tol)
     return Pipeline(stages=[assembler, regression])
@@ -129,15 +139,14 @@ def fare_pipeline(features: Sequence[str] = FEATURES, label: str = LABEL, max_it
 
 def fit_fare_model(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
                    max_iter: int = 10, reg_param: float = 0.1, elastic_net: float = 0.8,
-                   tol: float = 1e-6, persist_input: bool = True) -> PipelineModel:
+                   tol: float = 1e-6, persist_input: bool = False) -> PipelineModel:
     """Fit the pipeline; the minimised objective is MLlib's standardised
     least squares plus ``reg_param * (elastic_net * L1 + (1 - elastic_net) / 2 * L2)``.
 
     MLlib reads the training rows twice (the normal-equation statistics,
-    then its training summary), so by default the label and feature
-    columns are persisted (memory, spilling to disk) for the duration of
-    the fit: the trips are scanned and cleaned once, and a lost executor's
-    blocks are recomputed from the scan.
+    then its training summary). Scanning seven columns again is cheaper than
+    keeping them on the executors, so they are persisted (memory, spilling
+    to disk) only with ``persist_input``, for inputs that are costly to make.
     """
     frame = train.select(label, *features)
     if persist_input:

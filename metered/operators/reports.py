@@ -103,13 +103,13 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     Hours without trips are absent. No zone join, so every clean trip counts.
     """
     hourly = _totals_by(trips, "hour_of_day")
-    return (hourly.select(
+    return sort_report(hourly.select(
         "hour_of_day",
         F.col("trips").alias("trip_count"),
         rounded_mean("fare_sum", "trips").alias("avg_fare"),
         rounded_mean("distance_sum", "trips").alias("avg_distance"),
         rounded_mean("duration_sum", "trips").alias("avg_duration"),
-    ).orderBy("hour_of_day"))
+    ), "hour_of_day")
 
 
 def top_pickup_zones(trips: DataFrame, zones: DataFrame, k: int = 50) -> DataFrame:
@@ -123,17 +123,17 @@ def top_pickup_zones(trips: DataFrame, zones: DataFrame, k: int = 50) -> DataFra
         F.col("trips").alias("pickup_count"),
         rounded_mean("fare_sum", "trips").alias("avg_fare"),
     )
-    return groups.orderBy(F.desc("pickup_count"), "Zone", "Borough").limit(k)
+    return top_k(groups, "pickup_count", k, tie_break=("Zone", "Borough"))
 
 
 def borough_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Borough, trip_count, avg_fare, avg_distance; busiest first."""
-    return (_borough_groups(trips, zones).select(
+    return sort_report(_borough_groups(trips, zones).select(
         F.col("borough").alias("Borough"),
         F.col("trips").alias("trip_count"),
         rounded_mean("fare_sum", "trips").alias("avg_fare"),
         rounded_mean("distance_sum", "trips").alias("avg_distance"),
-    ).orderBy(F.desc("trip_count"), "Borough"))
+    ), "trip_count", descending=True, tie_break=("Borough",))
 
 
 def pickup_hotspots(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
@@ -293,8 +293,8 @@ def preview(df: DataFrame, n: int = 5, order_by=PREVIEW_ORDER, columns=PREVIEW_C
     """First n rows in a repeatable order (top-n per task, then one merge);
     with ``order_by=None`` any n rows, read from the first splits only."""
     if order_by is None:
-        return df.limit(n).select(*columns)
-    return df.orderBy(*order_by).limit(n).select(*columns)
+        return select_columns(df.limit(n), columns)
+    return select_columns(df.orderBy(*order_by).limit(n), columns)
 
 
 def sort_report(df: DataFrame, by: str, descending: bool = False, tie_break=()) -> DataFrame:

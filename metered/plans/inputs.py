@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass, field
 from typing import Sequence
 
@@ -24,6 +25,9 @@ from metered.sources.zones import read_zone_lookup
 TRIP_FILES = ("trip_records", "late_trip_records")
 ZONE_FILE = "zone_lookup"
 
+# The service month that jobs write to unless told otherwise.
+YEAR, MONTH = 2025, 3
+
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` if it exists,
@@ -73,9 +77,8 @@ def folder_key(source_folder: str) -> str:
 
 
 def run_root(spark: SparkSession, source_folder: str, job: str) -> str:
-    """Warehouse folder for one job over one input folder.
+    """A new warehouse folder for one run of a job over one input folder.
 
-    Jobs over different input folders, or different jobs over the same one,
-    never overwrite each other's output.
+    No run overwrites the output of another, so earlier results stay readable.
     """
-    return f"{warehouse_dir(spark)}/metered/{folder_key(source_folder)}/{job}"
+    return f"{warehouse_dir(spark)}/metered/{folder_key(source_folder)}/{job}/{uuid.uuid4().hex[:12]}"

@@ -7,8 +7,6 @@ month C. Saved models go under the session's warehouse folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from metered.operators import fare_model
 from metered.plans import monthly
 from metered.plans.inputs import MonthSource, run_root
 
-log = logging.getLogger(__name__)
-
 
 def _frame(spark: SparkSession, folder: str) -> DataFrame:
     return fare_model.model_frame(MonthSource(spark, folder).clean())
@@ -26,25 +22,24 @@ def _frame(spark: SparkSession, folder: str) -> DataFrame:
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The fare label and six features of every complete clean trip.
 
-    Reports the row counts before and after dropping incomplete rows (one
-    aggregate over the clean month).
+    The row counts before and after dropping incomplete rows are observed
+    as ``model_frame`` while the result is computed; a query listener gets them.
     """
     clean = MonthSource(spark, folder).clean()
-    counts = fare_model.model_frame_counts(clean).first()
-    log.info("model frame: %d clean rows, %d complete", counts["rows_before"], counts["rows_after"])
-    return fare_model.model_frame(clean)
+    complete = fare_model.complete_rows(clean, [fare_model.LABEL, *fare_model.FEATURES])
+    return fare_model.model_frame(clean.observe(
+        "model_frame", F.count(F.lit(1)).alias("rows_before"), F.count_if(complete).alias("rows_after")))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """The model frame with split = 'train' (about 80%) or 'test'.
 
-    Reports the size of each part (one aggregate).
+    The size of each part is observed as ``train_test_split`` while the
+    result is computed; a query listener gets it.
     """
-    labelled = fare_model.assign_split(_frame(spark, folder), (0.8, 0.2), 42)
-    sizes = {r["split"]: r["rows"] for r in
-             labelled.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    log.info("split sizes: train %d, test %d", sizes.get("train", 0), sizes.get("test", 0))
-    return labelled
+    labelled = fare_model.drop_incomplete(monthly.split_trips(MonthSource(spark, folder).clean()))
+    return labelled.observe("train_test_split", *(F.count_if(F.col("split") == part).alias(f"{part}_rows")
+                                                  for part in ("train", "test")))
 
 
 def fit_fare_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,23 +23,6 @@ from metered.sources.zones import read_zones_csv, write_zones_csv
 log = logging.getLogger(__name__)
 
 
-def service_month(raw: DataFrame) -> tuple[int, int]:
-    """The (year, month) holding most pickups of a month's raw files.
-
-    Stragglers from neighbouring months and faulty clock years are a small
-    minority, so the modal pickup month names the month being processed.
-    One aggregation over the pickup column, combined map-side.
-    """
-    pickup = F.col("tpep_pickup_datetime")
-    row = (raw.where(pickup.isNotNull())
-           .groupBy(F.year(pickup).alias("y"), F.month(pickup).alias("m"))
-           .agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), "y", "m").first())
-    if row is None:
-        raise ValueError("no pickup timestamps to name the month")
-    return int(row["y"]), int(row["m"])
-
-
 @dataclass
 class CleanMonthResult:
     """What the cleaning job wrote and counted."""
@@ -173,6 +156,12 @@ class TrainResult:
         return rows
 
 
+def split_trips(trips: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> DataFrame:
+    """Label, features and split part of each trip; the same for every pass and file layout."""
+    labelled = fare_model.assign_split(trips, weights, seed, key=fare_model.SPLIT_KEY)
+    return labelled.select(fare_model.LABEL, *fare_model.FEATURES, "split")
+
+
 def train_fare_model(spark: SparkSession, trips: DataFrame, model_path: str | None,
                      weights: Sequence[float] = (0.8, 0.2), seed: int = 42, max_iter: int = 10,
                      reg_param: float = 0.1, elastic_net: float = 0.8) -> TrainResult:
@@ -182,11 +171,11 @@ def train_fare_model(spark: SparkSession, trips: DataFrame, model_path: str | No
     Two passes over the trips and nothing cached: the fit reads the
     training rows, then one aggregate over all rows counts the frame before
     and after dropping incomplete rows, sizes both parts and computes the
-    test metrics. Split labels are drawn from ``rand(seed)`` over the same
-    scan in both passes, so both see the same split.
+    test metrics. The split follows from each trip's own values, so both
+    passes see the same one.
     """
     cols = [fare_model.LABEL, *fare_model.FEATURES]
-    labelled = fare_model.assign_split(trips.select(*cols), weights, seed)
+    labelled = split_trips(trips, weights, seed)
     complete = fare_model.complete_rows(labelled, cols)
     is_train = complete & (F.col("split") == "train")
     is_test = complete & (F.col("split") == "test")
@@ -214,16 +203,11 @@ def train_fare_model(spark: SparkSession, trips: DataFrame, model_path: str | No
 def test_part(trips: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> DataFrame:
     """The test rows of :func:`train_fare_model`'s split, as model frame rows."""
     cols = [fare_model.LABEL, *fare_model.FEATURES]
-    labelled = fare_model.assign_split(trips.select(*cols), weights, seed)
+    labelled = split_trips(trips, weights, seed)
     keep = fare_model.complete_rows(labelled, cols) & (F.col("split") == "test")
     return labelled.where(keep).select(*cols)
 
 
-def model_frame_counts_row(trips: DataFrame) -> tuple[int, int]:
-    row = fare_model.model_frame_counts(trips).first()
-    return int(row["rows_before"]), int(row["rows_after"])
-
-
 def model_folder(root: str, year: int, month: int) -> str:
     return warehouse.month_folder(root, "models", year, month) + "/fare_model"
 

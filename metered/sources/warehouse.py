@@ -81,7 +81,7 @@ def land_deliveries(deliveries: Sequence[tuple[str, DataFrame]], raw_month: str)
     for i, (name, df) in enumerate(deliveries):
         mode = "overwrite" if i == 0 else "append"
         (df.withColumn(DELIVERY_KEY, F.lit(name))
-         .write.mode(mode).partitionBy(DELIVERY_KEY).parquet(raw_month))
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DELIVERY_KEY).parquet(raw_month))
         written.append(f"{raw_month}/{DELIVERY_KEY}={name}")
     return written
 
@@ -108,10 +108,12 @@ def write_clean_trips(df: DataFrame, path: str, partition_by: str = PARTITION_CO
     The rebalance hint shuffles rows by hour and lets adaptive execution
     split a busy hour across several writers of the advisory size, so the
     month lands as a few well-sized files per hour instead of up to 24
-    small files per input task. Hours without rows get no folder.
+    small files per input task. Hours without rows get no folder. The whole
+    folder is replaced also where the session overwrites partitions dynamically.
     """
     out = df.hint("rebalance", partition_by) if rebalance else df
-    out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(partition_by).parquet(path))
 
 
 def read_clean_trips(spark: SparkSession, path: str) -> DataFrame:

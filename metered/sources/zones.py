@@ -57,6 +57,7 @@ def read_zones_csv(spark: SparkSession, path: str, infer_schema: bool = True,
     reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", infer_schema)
     df = (reader
           .option("header", True)
+          .option("multiLine", True)
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
           .option("encoding", "UTF-8")

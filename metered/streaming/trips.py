@@ -39,17 +39,20 @@ class Feed:
     schema: T.StructType
 
 
-def feed_from_files(spark: SparkSession, folder: str) -> Feed:
-    """A feed whose schema is taken from the files already in ``folder``."""
-    return Feed(folder, spark.read.parquet(folder).schema)
+# A file stream skips files that are older than the newest one it has seen by
+# more than this. Deliveries keep the modification time of their sender, so
+# the limit lies far beyond any delay; the stream remembers the names of all
+# files that are younger.
+MAX_FILE_AGE = "36500d"
 
 
 def raw_trip_stream(spark: SparkSession, feeds: Sequence[Feed],
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Streaming R: every feed's arriving files, conformed and stacked."""
     frames = []
     for feed in feeds:
-        reader = spark.readStream.schema(feed.schema)
+        reader = spark.readStream.schema(feed.schema).option("maxFileAge", max_file_age)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         frames.append(conform_raw(reader.parquet(feed.folder)))
@@ -82,16 +85,25 @@ def _start_with_state_partitions(spark: SparkSession, writer, partitions: int) -
         spark.conf.set(key, previous)
 
 
+# Files that a micro-batch writes at most for each pickup hour.
+FILES_PER_HOUR = 2
+
+
 def stream_clean_trips(spark: SparkSession, feeds: Sequence[Feed], table_path: str,
                        checkpoint: str, bounds: CleaningBounds = DEFAULT_BOUNDS,
                        available_now: bool = True, interval: str = "1 minute",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       files_per_hour: int = FILES_PER_HOUR) -> StreamingQuery:
     """Clean arriving trips and append them to an hour-partitioned Parquet table.
 
+    Each micro-batch gathers its rows by pickup hour before it writes, so it
+    adds at most ``files_per_hour`` files per hour, however many tasks read it.
     With ``available_now`` the query processes every file present, in
     micro-batches, and stops; otherwise it keeps running on ``interval``.
     """
     clean = clean_trips(raw_trip_stream(spark, feeds, max_files_per_trigger), bounds)
+    part = F.pmod(F.xxhash64("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance"), F.lit(files_per_hour))
+    clean = clean.repartition(24 * files_per_hour, "hour_of_day", part)
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .partitionBy("hour_of_day")
               .option("path", table_path).option("checkpointLocation", checkpoint))

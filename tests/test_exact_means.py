@@ -33,3 +33,14 @@ def test_rounded_mean_is_exact_including_ties(spark):
             mean = sum(Decimal(repr(v)) for v in values) / Decimal(len(values))
             expected = float(abs(mean).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
             assert got[g] == (expected if mean >= 0 else -expected), (g, values)
+
+
+def test_means_of_totals_beyond_a_64_bit_number_of_millionths(spark):
+    rows = spark.range(4).select(F.lit(9.0e12).alias("v"))
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            total, mean = rows.agg(exact_sum("v"), rounded_mean(exact_sum("v"), F.count("v"))).first()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+        assert int(total) == 36 * 10**18 and mean == 9.0e12

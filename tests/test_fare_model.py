@@ -182,3 +182,10 @@ def test_residuals_by_zone_match_a_direct_computation(spark, sf0001):
         assert row["mean_error"] == pytest.approx(g["e"].mean(), rel=1e-9, abs=1e-9)
         assert row["rmse"] == pytest.approx(float(np.sqrt((g["e"] ** 2).mean())), rel=1e-9)
     assert len(got) == merged.groupby(["zone", "borough"]).ngroups
+
+
+def test_training_split_is_the_same_for_every_file_layout(spark, sf0001):
+    clean = MonthSource(spark, sf0001).clean()
+    test = lambda df: monthly.test_part(df)
+    assert test(clean).exceptAll(test(clean.repartition(13))).count() == 0
+    assert 0.1 < test(clean).count() / clean.count() < 0.3

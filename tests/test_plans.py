@@ -47,6 +47,10 @@ def test_zone_join_is_a_broadcast_after_a_size_check(spark, sf0001):
 def test_reports_aggregate_before_joining_zones(spark, sf0001):
     month = MonthSource(spark, sf0001)
     plan = plan_of(reports.top_pickup_zones(month.clean(), month.zones()))
-    # The partial aggregate over trips sits below the zone join.
-    assert plan.index("HashAggregate") < plan.rindex("Scan parquet")
+    # Below the zone join, no scan of trips stands without an aggregate above it.
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*()0123456789"))
+    lines = plan.split("\n")
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    scan = next(i for i, line in enumerate(lines) if "Scan parquet" in line and "fare_amount" in line)
+    assert any("HashAggregate" in line and depth(line) > depth(lines[join]) for line in lines[join:scan])
     assert "TakeOrderedAndProject" in plan

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from metered.plans import monthly
+from metered.plans import monthly, warehouse_jobs
 from metered.plans.inputs import MonthSource
 from metered.sources import catalog, warehouse
 from metered.sources.zones import read_zones_csv, write_zones_csv
@@ -81,7 +82,7 @@ def test_sql_table_registration_and_partition_pruning(spark, sf0001, scratch_dir
     assert spark.table(name).count() == month.clean().count()
     hours = catalog.query_warehouse(spark, catalog.hours_report_sql(name, 17, 19))
     plan = hours._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "hour_of_day" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*hour_of_day#\d+ >= 17", plan)
     assert [r["hour_of_day"] for r in hours.collect()] == [17, 18, 19]
 
 
@@ -97,3 +98,33 @@ def test_ingest_replaces_the_month_only(spark, sf0001, scratch_dir):
     assert feb.count() == deliveries[0][1].count()
     landed = warehouse.read_landed_month(spark, ingest.raw_month)
     assert landed.exceptAll(month.raw()).count() == 0
+
+
+def test_rewriting_a_month_replaces_all_of_it_under_dynamic_overwrite(spark, sf0001, scratch_dir):
+    month = MonthSource(spark, sf0001)
+    deliveries = [(n, spark.read.parquet(p)) for n, p in zip(month.trip_files, month.trip_paths())]
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for _ in range(2):
+            ingest = monthly.ingest_month(spark, deliveries, month.zones(), scratch_dir, 2025, 3)
+        assert warehouse.read_landed_month(spark, ingest.raw_month).count() == month.raw().count()
+        path = f"{scratch_dir}/clean"
+        warehouse.write_clean_trips(month.clean(), path)
+        warehouse.write_clean_trips(month.clean().where("hour_of_day = 9"), path)
+        assert [r["hour_of_day"] for r in warehouse.partition_row_counts(spark, path).collect()] == [9]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_an_earlier_result_stays_readable_after_another_run(spark, sf0001):
+    first = warehouse_jobs.clean_month(spark, sf0001)
+    rows = first.count()
+    warehouse_jobs.clean_month(spark, sf0001)
+    assert first.exceptAll(MonthSource(spark, sf0001).clean().select(*first.columns)).count() == 0 and rows > 0
+
+
+def test_a_line_break_in_a_zone_name_is_read_back(spark, scratch_dir):
+    # A made-up zone name.
+    zones = spark.createDataFrame([(1, "North", "Pier\nEast", "Core Zone")], "locationid int, borough string, zone string, service_zone string")
+    write_zones_csv(zones, f"{scratch_dir}/zones")
+    assert read_zones_csv(spark, f"{scratch_dir}/zones").select("zone").collect()[0][0] == "Pier\nEast"

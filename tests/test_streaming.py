@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from metered.operators import reports
@@ -10,15 +14,23 @@ from metered.streaming import trips as streaming
 
 
 def _land_in_three_arrivals(spark, month, landing):
-    """Yield after each arrival of every delivery (split by pickup day)."""
+    """One step per arrival of every delivery (split by pickup day).
+
+    Files of later arrivals are ten and twenty days older than the first ones.
+    """
     sources = [(name, spark.read.parquet(path)) for name, path in zip(month.trip_files, month.trip_paths())]
     feeds = [streaming.Feed(f"{landing}/{name}", df.schema) for name, df in sources]
     day = F.coalesce(F.dayofmonth("tpep_pickup_datetime"), F.lit(0))
     cuts = [(0, 10), (10, 20), (20, 99)]
-    return feeds, [
-        (lambda lo=lo, hi=hi: [df.where((day >= lo) & (day < hi)).write.mode("append").parquet(feed.folder)
-                               for (_, df), feed in zip(sources, feeds)])
-        for lo, hi in cuts]
+
+    def arrive(age: int, lo: int, hi: int) -> None:
+        for (_, df), feed in zip(sources, feeds):
+            before = set(glob.glob(f"{feed.folder}/*.parquet"))
+            df.where((day >= lo) & (day < hi)).write.mode("append").parquet(feed.folder)
+            for path in set(glob.glob(f"{feed.folder}/*.parquet")) - before:
+                os.utime(path, (time.time() - age * 86400,) * 2)
+
+    return feeds, [lambda age=10 * i, lo=lo, hi=hi: arrive(age, lo, hi) for i, (lo, hi) in enumerate(cuts)]
 
 
 def _run(query):
@@ -64,3 +76,13 @@ def test_zone_count_stream_equals_batch_counts(spark, sf0001, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(counts).collect())
     batch = reports.top_pickup_zones(month.clean(), month.zones(), k=10_000)
     assert got == sorted((r["Zone"], r["Borough"], r["pickup_count"]) for r in batch.collect())
+
+
+def test_files_of_a_batch_do_not_grow_with_its_tasks(spark, sf0001, scratch_dir):
+    month = MonthSource(spark, sf0001)
+    df = spark.read.parquet(month.trip_paths()[0])
+    for files in (1, 12):
+        landing, table = f"{scratch_dir}/landing{files}", f"{scratch_dir}/clean{files}"
+        df.repartition(files).write.parquet(landing)
+        _run(streaming.stream_clean_trips(spark, [streaming.Feed(landing, df.schema)], table, f"{scratch_dir}/cp{files}"))
+        assert len(glob.glob(f"{table}/*/*.parquet")) <= 24 * streaming.FILES_PER_HOUR
