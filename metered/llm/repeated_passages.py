@@ -280,8 +280,9 @@ def _results(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
                 document = np.searchsorted(offsets, at, side="right")
                 found = np.where((document > document[same])[:, None], fits, found[same])
                 which, k = np.nonzero(found)
-                np.add.at(cover, at[which] - k, 1)
-                np.add.at(cover, at[which] - k + WINDOW, -1)
+                starts = at[which] - k  # every window has one anchor, so no start comes twice
+                cover[starts] += 1
+                cover[starts + WINDOW] -= 1
             covered = np.cumsum(cover)[:-1] > 0
             starts, ends, digests = [], [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -309,7 +310,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                     .select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
                     .mapInArrow(_blocks, block), "blocks")
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    bits = range_bits(total * 2 // OFFSETS)
+    bits = range_bits(4 * total * 2 // OFFSETS)  # an anchor's surroundings take the room of several keys
     shared = (blocks.mapInArrow(lambda b: _ask_anchors(b, bits), "range int, block long, anchors binary")
               .groupBy("range").applyInArrow(_shared_anchors, "range int, block long, shared binary")
               .groupBy("block").agg(F.collect_list(F.struct("range", "shared")).alias("answers")))
