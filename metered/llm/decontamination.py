@@ -3,7 +3,7 @@
 Passages are compared in a latent space: benchmark items as TF-IDF vectors,
 reduced by a randomised singular value decomposition. Every window of every
 document is placed in the same space, and item and window make a candidate
-if their directions are close. A candidate counts if the item's words stand
+if their directions are close and the window holds enough of the item. A candidate counts if the item's words stand
 in the text in order, by longest common subsequence, or if most of them do
 and the item's answer does.
 
@@ -27,8 +27,10 @@ from metered.llm.text_arrays import NON_LETTERS, flat_text, slices, word_hashes
 
 HALF_WINDOW = 16  # words; windows span two halves and overlap by one
 ITEMS_PER_BLOCK = 5_000
-RANK = 64
+RANK = 128
 LEAST_COSINE = 0.5
+#: Share of an item's weight that a window must hold, out of what fits into it.
+LEAST_HELD = 0.5
 POWER_STEPS = 2
 
 #: Words are runs of ASCII letters and digits and of other characters outside ASCII.
@@ -46,6 +48,7 @@ class Items(NamedTuple):
 class Space(NamedTuple):
     words: np.ndarray  # latent place of each vocabulary word, weighted by rarity
     items: np.ndarray  # latent direction of each item
+    least: np.ndarray  # how far a window must reach in each item's direction
 
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
@@ -86,12 +89,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> I
 
 
 def _vectors(items: Items, weights: np.ndarray, which: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of length 1 for some of the items."""
+    """TF-IDF rows for some of the items."""
     out = np.zeros((len(which), len(items.vocabulary)))
     for row, i in enumerate(which.tolist()):
         np.add.at(out[row], _places(items.vocabulary, items.words[i]), 1.0)
-    out *= weights
-    return out / (np.linalg.norm(out, axis=1, keepdims=True) + 1e-12)
+    return out * weights
 
 
 def _latent_basis(spark, items: Items, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
@@ -109,6 +111,7 @@ def _latent_basis(spark, items: Items, weights: np.ndarray, rank: int = RANK) ->
             which = batch.column(0).to_numpy()
             for a in range(0, len(which), 256):
                 rows = _vectors(items, weights, which[a:a + 256])
+                rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12
                 total += rows.T @ (rows @ block)
         yield pa.RecordBatch.from_pydict({"part": pa.array([total.tobytes()], pa.binary())})
 
@@ -134,7 +137,7 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
 
 def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Space, least_share: float,
             least_share_with_answer: float) -> Iterator[pa.RecordBatch]:
-    n = len(items.vocabulary)
+    n, lengths = len(items.vocabulary), np.linalg.norm(space.words, axis=1)
     for batch in batches:
         for part in slices(batch, "text", 1 << 20):
             words, rows = word_hashes(*flat_text(part.column(1)), separators=BREAKS)
@@ -145,14 +148,21 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Space, least
             if not len(owner):
                 continue
             starts = rows[owner] + (np.arange(len(owner)) - first[owner]) * HALF_WINDOW
-            sums = np.add.reduceat(space.words[_places(items.vocabulary, words)], starts, axis=0)
-            window = sums.copy()
-            window[:-1] += np.where((owner[1:] == owner[:-1])[:, None], sums[1:], 0)
-            window /= np.linalg.norm(window, axis=1, keepdims=True) + 1e-9
+            # No window reaches further than its words do together, which rules out most of them.
+            known = _places(items.vocabulary, words)
+            reach = np.add.reduceat(lengths[known], starts)
+            reach[:-1] += np.where(owner[1:] == owner[:-1], reach[1:], 0)
             near = defaultdict(list)
-            for a in range(0, len(window), 4096):
-                for at, item in zip(*np.nonzero(window[a:a + 4096] @ space.items.T >= LEAST_COSINE)):
-                    near[int(owner[a + at]), int(item)].append(int(starts[a + at]))
+            likely = np.flatnonzero(reach >= space.least.min())
+            for a in range(0, len(likely), 512):
+                which = likely[a:a + 512]
+                place = starts[which][:, None] + np.arange(2 * HALF_WINDOW)
+                inside = place < rows[owner[which] + 1][:, None]
+                window = space.words[np.where(inside, known[np.minimum(place, len(words) - 1)], n)].sum(1)
+                reach = window @ space.items.T
+                least = np.maximum(LEAST_COSINE * np.linalg.norm(window, axis=1, keepdims=True), space.least)
+                for at, item in zip(*np.nonzero((reach >= least) & (reach > 0))):
+                    near[int(owner[which[at]]), int(item)].append(int(starts[which[at]]))
             found = []
             for (row, i), places in near.items():
                 item, best, answered = items.words[i], 0, False
@@ -203,8 +213,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_share:
         basis = _latent_basis(spark, items, weights)
         latent = np.vstack([_vectors(items, weights, np.arange(a, min(a + 256, len(items.ids)))) @ basis
                             for a in range(0, len(items.ids), 256)])
-        latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
-        space = Space(np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32), latent.astype(np.float32))
+        size = np.linalg.norm(latent, axis=1)
+        fits = np.minimum(1, 2 * HALF_WINDOW / np.array([len(w) for w in items.words]))
+        space = Space(np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32),
+                      (latent / (size[:, None] + 1e-12)).astype(np.float32), (LEAST_HELD * fits * size).astype(np.float32))
         found = found.unionByName(docs.mapInArrow(
             lambda b, i=items, s=space: _search(b, i, s, least_share, least_share_with_answer), schema))
     return found
