@@ -229,11 +229,12 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, nothing)
 
 def test_toxicity_finds_plain_and_disguised_insults(spark, nothing):
     rng = random.Random(9)
-    plain = "river stone walking house garden letter morning window table paper music".split()
+    syllables = "ri sto wal hou gar let mor win tab pap mu ver ne king se den ter ning dow le".split()
+    plain = [a + b for a in syllables for b in syllables]
     insults = ["blorgnak", "wretchoid"]
 
     def text(bad: bool) -> str:
-        some = [rng.choice(plain) + rng.choice(["", "s"]) for _ in range(rng.randrange(3, 60))]
+        some = [rng.choice(plain) for _ in range(rng.randrange(3, 60))]
         for at in rng.sample(range(len(some)), 1 + len(some) // 8) if bad else ():
             some[at] = rng.choice(insults)
         return " ".join(some)
