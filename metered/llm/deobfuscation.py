@@ -79,7 +79,7 @@ def disguised_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], n
 
     These are words with a look-alike or separator next to a letter, words
     with a letter three times in a row, and three or more single characters
-    in a row, which are returned joined.
+    in a row, which are returned joined by dots.
     """
     if not len(data):
         return [], np.zeros(0, np.int64)
@@ -112,7 +112,7 @@ def disguised_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], n
         for r in np.unique(row[a:b]).tolist():
             among = starts[a:b][row[a:b] == r]
             if len(among) >= 3:
-                spaced.append(low[among].tobytes().decode("latin-1"))
+                spaced.append(".".join(map(chr, low[among].tolist())))
                 spaced_rows.append(r)
     return words + spaced, np.concatenate([row[chosen], np.array(spaced_rows, dtype=np.int64)])
 

@@ -238,12 +238,13 @@ def _repeated(around: np.ndarray, fits: np.ndarray, ids: np.ndarray) -> np.ndarr
     out, (up, down) = np.zeros(fits.shape, dtype=bool), powers(AROUND)
     sums = np.zeros((len(around), AROUND + 1), dtype=np.uint64)
     np.cumsum(BYTE_VALUES[around] * up, axis=1, out=sums[:, 1:])
+    by_document = np.argsort(ids, kind="stable")
     for k in range(OFFSETS):
-        rows, start = np.flatnonzero(fits[:, k]), BEFORE - k
+        rows, start = by_document[fits[by_document, k]], BEFORE - k
         if not len(rows):
             continue
         key = (sums[rows, start + WINDOW] - sums[rows, start]) * down[start]
-        order = np.lexsort((ids[rows], key))
+        order = np.argsort(key, kind="stable")
         rows, key = rows[order], key[order]
         new = np.append(True, key[1:] != key[:-1])
         head = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
