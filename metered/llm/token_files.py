@@ -8,12 +8,11 @@ doc_id, so every document's place in the whole stream is known.
 
 from __future__ import annotations
 
+import os
 import re
-import sys
-import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,56 +24,53 @@ from metered.llm import range_coder
 from metered.llm.text_arrays import slices
 
 SECTION_TOKENS = 1024 * range_coder.BLOCK
-CACHED_WORDS = 400_000
+CACHED_CHARACTERS = 8_000_000
 
 SECTION = ("part int, section int, doc_ids array<long>, lengths array<long>, n_tokens long, frequencies binary, "
            "blocks array<binary>, checksums array<long>")
 
-#: How byte-level vocabularies split a text: contractions, words, numbers, other signs, white space.
-SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-
-
-@lru_cache(maxsize=1)
-def _split_differently() -> re.Pattern:
-    """Characters that the tokenizer's classes and Python's place differently."""
-    odd = [chr(i) for i in range(sys.maxunicode + 1)
-           if 0x1C <= i <= 0x1F or unicodedata.category(chr(i)) in ("Nl", "No", "Cn")]
-    runs, start = [], 0
-    for i in range(1, len(odd) + 1):
-        if i == len(odd) or ord(odd[i]) != ord(odd[i - 1]) + 1:
-            runs.append(f"{re.escape(odd[start])}-{re.escape(odd[i - 1])}")
-            start = i
-    return re.compile("[" + "".join(runs) + "]")
+#: A space before anything but white space starts a new word in byte-level vocabularies, whatever stands around it.
+WORD_START = re.compile(r"(?= \S)")
 
 
 class WordCachingTokenizer:
     """A byte-level tokenizer that remembers the ids of words it has seen.
 
-    Words are encoded one by one, which gives the same ids as whole texts.
-    Texts with special tokens or with characters that may split differently
-    are encoded whole.
+    Texts are cut where a space starts a word, and pieces are encoded one by
+    one, which gives the same ids as whole texts. Special tokens must not hold
+    spaces or take those around them.
     """
 
     def __init__(self, content: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.known: dict[str, list[int]] = {}
         self.vocabulary = self.tokenizer.get_vocab_size()
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special)) if special else None
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        whole = [bool(not t.isascii() and _split_differently().search(t) or any(c in t for c in "\x1c\x1d\x1e\x1f")
-                      or self.special and self.special.search(t)) for t in texts]
-        words = [() if w else SPLIT.findall(t) for t, w in zip(texts, whole)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        get = self.known.__getitem__
-        return [self.tokenizer.encode(t, add_special_tokens=False).ids if w else list(chain.from_iterable(map(get, ws)))
-                for t, w, ws in zip(texts, whole, words)]
+        if any(" " in t.content or t.lstrip or t.rstrip or t.single_word for t in self.tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("the tokenizer has special tokens that depend on spaces")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = defaultdict(count().__next__)  # numbers words as they are first asked for
+        self.ids, self.ends, self.characters = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        if self.characters > CACHED_CHARACTERS:
+            self._forget()
+        pieces = [WORD_START.split(t) for t in texts]
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64)
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.ends) + 1))[::-1]
+        if new:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.characters += sum(map(len, new))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])])
+        sizes = self.ends[words + 1] - self.ends[words]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(self.ends[words] - before[:-1], sizes) + np.arange(before[-1])
+        return self.ids[places], np.diff(before[np.cumsum([0, *map(len, pieces)])])
 
 
 _tokenizers: dict[int, WordCachingTokenizer] = {}
@@ -105,10 +101,10 @@ def _sections(batches: Iterator[pa.RecordBatch], content: str, end_id: int) -> I
     for batch in batches:
         for some in slices(batch, "text", 1 << 20):
             doc_ids += some.column(0).to_pylist()
-            for found in tokenizer.encode(some.column(1).to_pylist()):
-                ids.append(np.array([*found, end_id], dtype=np.int32))
-                lengths.append(len(found) + 1)
-                size += len(found) + 1
+            found, sizes = tokenizer.encode(some.column(1).to_pylist())
+            ids.append(np.insert(found, np.cumsum(sizes), end_id))
+            lengths += (sizes + 1).tolist()
+            size += len(ids[-1])
             if size >= SECTION_TOKENS:
                 yield section()
                 doc_ids, lengths, ids, size, number = [], [], [], 0, number + 1
