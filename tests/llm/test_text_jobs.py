@@ -197,7 +197,7 @@ def test_word_cache_gives_the_ids_of_whole_texts():
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\r\n", "\x1c", "\x85", "\u3000", "'ll", "'", "a", "Word", "é", "Ⅷ", "²", "_!", "<|endoftext|>", "😀", "\u0301", "12", "\0"]
     texts = ["", " ", " a", "a "] + ["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000)]
-    cached = WordCachingTokenizer(tokenizer_content())
+    cached = token_files.WordCachingTokenizer(tokenizer_content())
     ids, lengths = cached.encode(texts)
     whole = [e.ids for e in cached.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [i.tolist() for i in np.split(ids, np.cumsum(lengths)[:-1])] == whole
