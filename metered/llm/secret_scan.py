@@ -4,8 +4,8 @@ A text is a first layer. Each layer is searched for secrets and for encoded
 parts: URL and Unicode escapes are decoded in place, so a secret keeps its
 surroundings, and base64 parts, unpacked if compressed, become layers of
 their own. New layers join a worklist until nothing new appears; a layer
-seen before is not taken again, which also ends cycles. Every character
-remembers the span of the document it came from.
+seen before at the same place is not taken again, which also ends cycles.
+Every character remembers the span of the document it came from.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -109,6 +110,17 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
             yield Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 
+def _is_new(layer: Layer, places: dict[str, list[tuple[int, int]]]) -> bool:
+    """Whether the layer's text was not yet taken from this part of the document; notes it in ``places``."""
+    start, end = int(layer.starts[0]), int(layer.ends[-1])
+    taken = places.setdefault(layer.text, [])  # disjoint, in order
+    at = bisect_left(taken, (end,))
+    if at and taken[at - 1][1] > start:
+        return False
+    taken.insert(at, (start, end))
+    return True
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, plain) of every secret in the text or below its encodings.
 
@@ -117,7 +129,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """
     plain = plain_secrets(text)
     spans = {span: True for span in plain}
-    seen, work = {text}, [Layer(text, None, None)]
+    places, work = {text: [(0, len(text))]}, [Layer(text, None, None)]
     while work:
         layer = work.pop()
         if layer.starts is not None:
@@ -125,8 +137,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
                 spans.setdefault((kind, int(layer.starts[a]), int(layer.ends[b - 1])), False)
         inner = _without_escapes(layer)
         for new in [*([inner] if inner else []), *_base64_layers(layer)]:
-            if new.text and new.text not in seen:
-                seen.add(new.text)
+            if new.text and _is_new(new, places):
                 work.append(new)
     order = sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [(*span, spans[span]) for span in order]

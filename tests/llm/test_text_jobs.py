@@ -164,6 +164,14 @@ def test_secrets_under_nested_encodings():
     assert [s[:3] for s in secret_scan.find_secrets("AKIA" + "A1" * 6 + " " + "0f" * 16)] == [("access", 0, 16), ("hex", 17, 49)]
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    part = base64.b64encode(b'password = "hunter2hunter2"').decode()  # made up for the test
+    text = f"a: {part}\nb: {part} 100%25\nc: {part}"
+    places = [m.start() for m in re.finditer(re.escape(part), text)]
+    found = secret_scan.find_secrets(text)
+    assert len(found) == 3 and all(at <= a < b <= at + len(part) for at, (_, a, b, _) in zip(places, found))
+
+
 def test_secret_digests_cover_every_row(documents, rows):
     got = by_id(secret_scan.secret_digests(documents))
     assert len(got) == len(rows) and got[rows[0][0]]["base_sha256"] == hashlib.sha256(b"").hexdigest()
