@@ -172,6 +172,26 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert len(found) == 3 and all(at <= a < b <= at + len(part) for at, (_, a, b, _) in zip(places, found))
 
 
+def test_secrets_in_wrapped_joined_and_binary_base64(monkeypatch):
+    # All passwords are made up for the test.
+    secret, code = b'password = "hunter2hunter2"', lambda raw: base64.b64encode(raw).decode()
+    noise = random.Random(1).randbytes(3000).hex("-", 3).encode().replace(b"-", b" ")
+    wrapped = base64.encodebytes(b"x" * 40 + secret + b" " * 60).decode()
+    packed = base64.encodebytes(gzip.compress(noise + secret, mtime=0)).decode()
+    for text in ("path/" + code(secret), "a-b_" + code(secret) + "/more/of/it", wrapped, wrapped.replace("\n", "\\n"), packed,
+                 code(b"\xff\x00\xfe" + secret + b"\x00\xff"), "see/" + packed):
+        found = [s for s in secret_scan.find_secrets(text) if s[0] == "assign"]
+        assert len(found) == 1, text
+    text = "a-b_" + code(secret) + "/more/of/it"
+    assert secret_scan.find_secrets(text) == [("assign", 4, 4 + -(-(len(secret) - 1) * 4 // 3), False)]
+    two = code(b"password=hunter2hunter2a") + "\n" + code(b"token=abcdefghijkl") + "\n"
+    assert {s[1] for s in secret_scan.find_secrets(two)} == {0, 33}
+    monkeypatch.setattr(secret_scan, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    for before in range(960, 1010, 7):
+        assert len(secret_scan.find_secrets(code(zlib.compress(b" " * before + secret + b" " * 3000)))) == 1
+
+
 def test_secret_digests_cover_every_row(documents, rows):
     got = by_id(secret_scan.secret_digests(documents))
     assert len(got) == len(rows) and got[rows[0][0]]["base_sha256"] == hashlib.sha256(b"").hexdigest()
