@@ -22,10 +22,10 @@ LETTERS = 27  # a to z, and 0 for everything else
 
 _letter = np.zeros(256, dtype=bool)
 _letter[[*range(97, 123), *range(128, 256)]] = True
-_stand_in = np.zeros(256, dtype=bool)
-_stand_in[[ord(c) for c in "0134578@$!|+.*_-"]] = True
-_at_end = np.zeros(256, dtype=bool)
-_at_end[[ord(c) for c in "0134578@$"]] = True
+_look_alike = np.zeros(256, dtype=bool)
+_look_alike[[ord(c) for c in LOOK_ALIKES]] = True
+_separator = np.zeros(256, dtype=bool)
+_separator[[ord(c) for c in ".*_-"]] = True
 
 
 def letter_counts(data: np.ndarray) -> np.ndarray:
@@ -50,16 +50,23 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
 
 
 def decoded(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a lower-cased, possibly disguised one."""
-    start = (0,) * ORDER
-    paths = {start: (0.0, "")}
+    """The likeliest plain text behind a lower-cased, possibly disguised word.
+
+    A space between spaced characters may be a gap or the end of a word.
+    """
+    paths: dict = {(0,) * ORDER: (0.0, None)}  # by last letters: score, and the text as nested pairs
+    before, punctuation = "", len(word.rstrip("!."))
     for i, char in enumerate(word):
-        repeated = i > 0 and char == word[i - 1]
+        repeated = char == before
         options = [(c, -0.1) for c in LOOK_ALIKES.get(char, "")]
-        if char.isalpha():
+        if char == " ":
+            options.append((" ", -0.5))
+        elif char.isalpha():
             options.append((char, 0.0))
         if not char.isalpha() or repeated:
-            options.append(("", -0.5 if repeated or char not in LOOK_ALIKES else -4.0))
+            options.append(("", -0.5 if repeated or char not in LOOK_ALIKES or i >= punctuation else -4.0))
+        if char.isalpha() or char in LOOK_ALIKES:
+            before = char
         new: dict = {}
         for state, (score, text) in paths.items():
             for letter, cost in options:
@@ -69,23 +76,29 @@ def decoded(word: str, model: np.ndarray) -> str:
                     value += model[(*state, code)]
                     after = (*state[1:], code)
                 if after not in new or value > new[after][0]:
-                    new[after] = (value, text + letter)
+                    new[after] = (value, (text, letter) if letter else text)
         paths = new
-    return max(((score + model[(*state, 0)], text) for state, (score, text) in paths.items()), default=(0, ""))[1]
+    _, text = max(((score + model[(*state, 0)], text) for state, (score, text) in paths.items()), key=lambda path: path[0])
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def disguised_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
     """Lower-cased words that may be disguised, and the row of each.
 
-    These are words with a look-alike or separator next to a letter, words
-    with a letter three times in a row, and three or more single characters
-    in a row, which are returned joined by dots.
+    These are words that mix letters with look-alikes, words with a separator
+    before a letter or look-alike, words with a letter twice in a row, and
+    three or more single characters in a row, which are returned as one,
+    joined by spaces.
     """
     if not len(data):
         return [], np.zeros(0, np.int64)
     low = LOWER[data]
-    letter, other = _letter[low], _stand_in[low]
     inside = ~WHITESPACE[data]
+    letter, alike = _letter[low], _look_alike[low]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
@@ -96,15 +109,14 @@ def disguised_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], n
     row = np.searchsorted(offsets, starts, side="right") - 1
     stops = np.append(starts[1:], len(data))
     odd = np.zeros(len(data), dtype=bool)
-    odd[:-1] = other[:-1] & letter[1:]
-    last = np.append(~inside[1:], True)
-    odd[1:] |= letter[:-1] & _at_end[low[1:]] & last[1:]
-    odd[2:] |= letter[2:] & (low[2:] < 128) & (low[2:] == low[1:-1]) & (low[1:-1] == low[:-2])
-    chosen = np.unique(np.searchsorted(starts, np.flatnonzero(odd & inside), side="right") - 1)
+    odd[:-1] = _separator[low[:-1]] & (letter | alike)[1:]
+    odd[1:] |= letter[1:] & (low[1:] < 128) & (low[1:] == low[:-1])
+    chosen = np.flatnonzero(np.logical_or.reduceat(odd & inside, starts)
+                            | np.logical_or.reduceat(letter, starts) & np.logical_or.reduceat(alike, starts))
     text = lambda a, b: low[a:b].tobytes().decode("utf-8", "replace").split()
     words = [(text(starts[i], min(stops[i], offsets[row[i] + 1])) or [""])[0] for i in chosen.tolist()]
 
-    single = np.append(~inside[1:], True)[starts] & (letter | other)[starts]
+    single = np.append(~inside[1:], True)[starts] & (letter | alike | _separator[low])[starts]
     single = np.concatenate([[False], single, [False]])
     edges = np.flatnonzero(single[1:] != single[:-1])
     spaced, spaced_rows = [], []
@@ -112,7 +124,7 @@ def disguised_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], n
         for r in np.unique(row[a:b]).tolist():
             among = starts[a:b][row[a:b] == r]
             if len(among) >= 3:
-                spaced.append(".".join(map(chr, low[among].tolist())))
+                spaced.append(" ".join(map(chr, low[among].tolist())))
                 spaced_rows.append(r)
     return words + spaced, np.concatenate([row[chosen], np.array(spaced_rows, dtype=np.int64)])
 

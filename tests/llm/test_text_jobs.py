@@ -18,7 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metered.llm import (chat_format, components, decontamination, exact_duplicates, hidden_markov, language_model,
+from metered.llm import (chat_format, components, decontamination, deobfuscation, exact_duplicates, hidden_markov, language_model,
                          mixing, near_duplicates, range_coder, repeated_passages, secret_scan, token_files, toxicity)
 from metered.llm.queries import tokenizer_content
 
@@ -290,6 +290,19 @@ def test_toxicity_finds_plain_and_disguised_insults(spark, nothing):
     assert len({r["score"] for r in toxicity.score_toxicity(df, untrained).collect()}) == 1
 
 
+@pytest.mark.parametrize("text, hidden", [
+    ("you are a b l o r g n a k", {"blorgnak"}), ("b l o r g n a k w r e t c h o i d", {"blorgnak", "wretchoid"}),
+    ("a blor9nak", {"blorgnak"}), ("you zo$$", {"zoss"}), ("you zo55", {"zoss"}), ("wrettchoid", {"wretchoid"}), ("you wretch0id!", {"wretchoid"})])
+def test_disguises_are_picked_and_restored(text, hidden):
+    # The insults and their disguises are made up for the test.
+    rng = random.Random(4)
+    plain = " ".join(rng.choices("you are a the blorgnak wretchoid zoss river stone house paper music table".split(), k=5000))
+    model = deobfuscation.letter_model(deobfuscation.letter_counts(np.frombuffer(plain.encode(), np.uint8)))
+    data = np.frombuffer(text.encode(), np.uint8)
+    picked, _ = deobfuscation.disguised_words(data, np.array([0, len(data)]))
+    assert hidden <= {w for word in picked for w in deobfuscation.plain_words(deobfuscation.decoded(word, model))}
+
+
 def test_benchmark_items_are_found_whole_and_paraphrased(spark, nothing):
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(3000)]
