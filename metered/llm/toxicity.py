@@ -125,8 +125,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = T
 
     ``labels`` holds doc_id and toxic (1 or 0; null rows are left out), at
     most ``max_documents`` of which are used, chosen by a hash of doc_id;
-    ``documents`` holds doc_id and text. Without any labelled text every
-    document scores the same.
+    ``documents`` holds doc_id and text; which letters follow each other is
+    counted in all of them. Without any labelled text every document scores
+    the same.
     """
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
@@ -144,8 +145,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = T
             .orderBy(F.desc(F.col("weight") / error), "word").limit(MAX_WORDS).select("word", "weight").collect())
     rows = sorted((r["word"] % 2**64, r["weight"]) for r in rows)
     letters = np.zeros(27 ** 4, dtype=np.int64)
-    for r in sample.select("text").mapInArrow(_letters, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
-        letters[r["code"]] = r["n"]
+    runs = (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(_letters, "code long, n long")
+            .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
+    letters[runs["code"].to_numpy()] = runs["n"].to_numpy()
     model = Model(np.array([w for w, _ in rows], np.uint64), np.array([x for _, x in rows]), letter_model(letters), np.zeros(3))
     if not all_documents:
         return model

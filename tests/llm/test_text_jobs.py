@@ -290,6 +290,12 @@ def test_toxicity_finds_plain_and_disguised_insults(spark, nothing):
     assert len({r["score"] for r in toxicity.score_toxicity(df, untrained).collect()}) == 1
 
 
+def test_letters_are_counted_in_all_documents(spark):
+    df = spark.createDataFrame([(1, "river stone"), (2, "qxz qxz"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert toxicity.fit_toxicity(df, labels).letters[0, 17, 24].argmax() == 26  # z after qx
+
+
 @pytest.mark.parametrize("text, hidden", [
     ("you are a b l o r g n a k", {"blorgnak"}), ("b l o r g n a k w r e t c h o i d", {"blorgnak", "wretchoid"}),
     ("a blor9nak", {"blorgnak"}), ("you zo$$", {"zoss"}), ("you zo55", {"zoss"}), ("wrettchoid", {"wretchoid"}), ("you wretch0id!", {"wretchoid"})])
