@@ -3,7 +3,7 @@
 Passages are compared in a latent space: benchmark items as TF-IDF vectors,
 reduced by a randomised singular value decomposition. Every window of every
 document is placed in the same space, and item and window make a candidate
-if their directions are close and the window holds enough of the item. A candidate counts if the item's words stand
+if the window holds enough of the item, whatever else it holds. A candidate counts if the item's words stand
 in the text in order, by longest common subsequence, or if most of them do
 and the item's answer does.
 
@@ -28,7 +28,6 @@ from metered.llm.text_arrays import NON_LETTERS, flat_text, slices, word_hashes
 HALF_WINDOW = 16  # words; windows span two halves and overlap by one
 ITEMS_PER_BLOCK = 5_000
 RANK = 128
-LEAST_COSINE = 0.5
 #: Share of an item's weight that a window must hold, out of what fits into it.
 LEAST_HELD = 0.5
 POWER_STEPS = 2
@@ -160,8 +159,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Space, least
                 inside = place < rows[owner[which] + 1][:, None]
                 window = space.words[np.where(inside, known[np.minimum(place, len(words) - 1)], n)].sum(1)
                 reach = window @ space.items.T
-                least = np.maximum(LEAST_COSINE * np.linalg.norm(window, axis=1, keepdims=True), space.least)
-                for at, item in zip(*np.nonzero((reach >= least) & (reach > 0))):
+                for at, item in zip(*np.nonzero((reach >= space.least) & (reach > 0))):
                     near[int(owner[which[at]]), int(item)].append(int(starts[which[at]]))
             found = []
             for (row, i), places in near.items():

@@ -322,3 +322,14 @@ def test_benchmark_items_are_found_whole_and_paraphrased(spark, nothing):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(50, 0), (51, 1), (52, 2)}
     assert decontamination.benchmark_passages(nothing, benchmark).count() == 0
     assert decontamination.benchmark_passages(df, benchmark.limit(0)).count() == 0
+
+
+def test_short_and_frequent_benchmark_items_are_found_among_others(spark):
+    rng = random.Random(12)
+    items = [[f"w{i}x{k}" for k in range(6)] for i in range(40)]
+    other = [w for item in items for w in item]
+    docs = [rng.sample(other, 13) + items[0 if i % 3 == 0 else i] + rng.sample(other, 13) for i in range(40)]
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_passages(df, benchmark).collect()}
+    assert found >= {(i, 0 if i % 3 == 0 else i) for i in range(40)}
