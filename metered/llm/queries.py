@@ -12,11 +12,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metered.llm import (decontamination, exact_duplicates, language_model, mixing, near_duplicates,
-                         repeated_passages, secret_scan, token_files, toxicity)
+from metered.llm import (decontamination, exact_duplicates, hard_negatives, language_model, merkle, mixing, near_duplicates,
+                         pair_index, repeated_passages, secret_scan, token_files, toxicity)
 from metered.llm.tables import shared_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.3
 
 
@@ -29,9 +30,9 @@ def id_remainder(divisor: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
 
 
-def tokenizer_content(folder: str | None = None) -> str:
-    """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+def tokenizer_content(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in ``folder``, by default the byte-level one in the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +96,32 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, plain or under encodings."""
     return secret_scan.secret_digests(table(spark, folder, "documents"))
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree of all, checked against a copy in which half of the texts lost their line breaks."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = [F.regexp_replace(c, "\n", "") if c == "text" else F.col(c) for c in columns]
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "source", merkle.leaf([F.col(c) for c in columns]).alias("hash"),
+        F.when(id_remainder(2) == 0, merkle.leaf(altered)).alias("altered"))
+    found = merkle.manifest(leaves, "source", ["doc_id"])
+    checked = found.withColumn("folded_root", merkle.folded(F.coalesce("altered", "hash"), F.col("path")))
+    return checked.select("doc_id", F.col("hash").alias("leaf"), "subroot", "root", merkle.digest(merkle.siblings(F.col("path"))).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text as token ids and back, as digests."""
+    tokenizer = tokenizer_content(name=WORD_TOKENIZER_FILE)
+    decoded = pair_index.decode(pair_index.encode(table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").select("vec_id", moved.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
