@@ -82,17 +82,22 @@ def exact_sum(col: ColumnLike) -> Column:
 def rounded_mean(total: ColumnLike, count: ColumnLike, scale: int = 2) -> Column:
     """Mean from an :func:`exact_sum` total, rounded half up to ``scale`` places.
 
-    Exact: with t the total in millionths and s the millionths per rounding
-    step, the rounded mean is ``floor((2|t| + n*s) / (2*n*s))`` steps, with
-    the sign of t. Decimal division rounds its quotient at six places, which
-    can only push it up to the next integer, so one exact integer check
-    corrects the floor. Null when the count is zero.
+    Null when the count is zero.
     """
-    step = EXACT_UNITS // 10 ** scale
-    t = as_column(total).cast("decimal(38,0)")
-    n = as_column(count).cast("decimal(38,0)")
-    num = F.abs(t) * 2 + n * step
-    den = n * (2 * step)
-    floor = F.floor(num / den)
+    return rounded_ratio(total, as_column(count).cast("decimal(38,0)") * EXACT_UNITS, scale)
+
+
+def rounded_ratio(total: ColumnLike, divisor: ColumnLike, scale: int = 2) -> Column:
+    """One whole number over another, rounded half up to ``scale`` places.
+
+    Exact: with t over d and s rounding steps per unit, the rounded ratio is
+    ``floor((2|t|*s + d) / 2d)`` steps, with the sign of t. Decimal division
+    rounds its quotient at six places, which can only push it up to the next
+    integer, so one exact integer check corrects the floor. Null unless the
+    divisor is positive.
+    """
+    t, d = as_column(total).cast("decimal(38,0)"), as_column(divisor).cast("decimal(38,0)")
+    num, den = F.abs(t) * (2 * 10 ** scale) + d, d * 2
+    floor = F.floor(num / F.when(den > 0, den))
     steps = F.when(floor * den > num, floor - 1).otherwise(floor)
-    return F.when(n > 0, F.signum(t) * steps.cast("double") / float(10 ** scale))
+    return F.when(d > 0, F.signum(t) * steps.cast("double") / float(10 ** scale))

@@ -10,6 +10,8 @@ pushes each comparison into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,6 +138,28 @@ def pickup_month_profile(raw: DataFrame, bounds: CleaningBounds = DEFAULT_BOUNDS
             .orderBy(F.col("month").asc_nulls_last()))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, equal for rows that are equal in ``columns``.
+
+    Nulls equal nulls, NaN equals NaN and -0.0 equals 0.0, as in a grouping.
+    """
+    # Hashes pass over nulls, so the digest also covers which columns are null.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
+def rejected_trips(raw: DataFrame, bounds: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """The raw rows that cleaning drops, with the names of the rules each fails, in rule order.
+
+    The two plausibility rules are judged only on rows that pass the others.
+    """
+    early = passes_all(bounds.stage(VALUE, PRESENCE))
+    failed = F.array_compact(F.array(*[
+        F.when((early & rule.fails()) if rule.stage == PLAUSIBILITY else rule.fails(), rule.name) for rule in bounds.rules()]))
+    return (derive_trip_features(raw).select(*[F.col(f"`{c}`") for c in raw.columns], failed.alias("failed_rules"))
+            .where(F.size("failed_rules") > 0))
+
+
 def resent_trip_rows(main: DataFrame, deliveries: dict[str, DataFrame]) -> DataFrame:
     """delivery, rows, resent_rows: rows of each later delivery that exactly
     repeat a row of the month's main file.
@@ -159,10 +183,7 @@ def resent_trip_rows(main: DataFrame, deliveries: dict[str, DataFrame]) -> DataF
     stacked = main.select(*columns, F.lit(None).cast("int").alias(source))
     for i, name in enumerate(names):
         stacked = stacked.unionByName(deliveries[name].select(*columns, F.lit(i).alias(source)))
-    # Hashes pass over nulls, so the digest also covers which columns are null.
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
-    digest = [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_digest{seed}") for seed in (1, 2)]
-    per_row = stacked.groupBy(*digest).agg(
+    per_row = stacked.groupBy(*row_digest(columns)).agg(
         F.max(F.col(source).isNull()).alias("in_main"),
         *[F.count_if(F.col(source) == i).alias(f"n{i}") for i in range(len(names))])
     totals = per_row.agg(

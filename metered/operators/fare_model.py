@@ -89,14 +89,6 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> Column:
     return complete
 
 
-def model_frame_counts(trips: DataFrame, features: Sequence[str] = FEATURES,
-                       label: str = LABEL) -> DataFrame:
-    """One pass: rows before and after dropping incomplete rows."""
-    complete = complete_rows(trips, [label, *features])
-    return trips.agg(F.count(F.lit(1)).alias("rows_before"),
-                     F.count_if(complete).alias("rows_after"))
-
-
 def assign_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
                  names: Sequence[str] = ("train", "test"), column: str = "split",
                  key: Sequence[str] | None = None) -> DataFrame:
@@ -197,11 +189,11 @@ def predict_fares(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def error_metrics(label: Column, prediction: Column, suffix: str = "") -> list[Column]:
-    """rmse, mae and r2 (names ending in ``suffix``) as aggregates of one pass."""
+    """rmse, mae and r2 (names ending in ``suffix``) as aggregates of one pass; r2 is null where all labels are equal."""
     e = label - prediction
     mse = F.avg(e * e)
     return [F.sqrt(mse).alias(f"rmse{suffix}"), F.avg(F.abs(e)).alias(f"mae{suffix}"),
-            (F.lit(1.0) - mse / F.var_pop(label)).alias(f"r2{suffix}")]
+            (F.lit(1.0) - mse / F.nullif(F.var_pop(label), F.lit(0.0))).alias(f"r2{suffix}")]
 
 
 def evaluate_predictions(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:

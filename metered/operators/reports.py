@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metered.functions.measures import exact_sum, rounded_mean
+from metered.functions.measures import exact_sum, rounded_mean, rounded_ratio
 from metered.operators.joins import broadcast_if_small
 from metered.sources.checkpoints import materialize
 
@@ -254,6 +254,26 @@ def dropoff_zone_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ).orderBy(F.desc("dropoff_count"), "Zone", "Borough"))
 
 
+def driver_earnings(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """hour_of_day, Zone, Borough, trips, fare_per_hour, fare_per_mile, avg_speed.
+
+    What an hour and a mile with a passenger earn, and how fast trips are, per
+    pickup hour and zone: ratios of exact sums, so long trips weigh more than
+    short ones. Fares are without tips, as cash tips are not recorded. Hours
+    ascending, the best paid zones first.
+    """
+    lookup = broadcast_if_small(zones.select("locationid", "zone", "borough"))
+    totals = trip_totals(trips)
+    named = totals.join(lookup, totals["pulocationid"] == lookup["locationid"], "inner")
+    hours = F.col("duration_sum")  # minutes; sixty times the sums above them make ratios per hour
+    return (_totals_by(named, "hour_of_day", "zone", "borough").select(
+        "hour_of_day", F.col("zone").alias("Zone"), F.col("borough").alias("Borough"), "trips",
+        rounded_ratio(F.col("fare_sum") * 60, hours).alias("fare_per_hour"),
+        rounded_ratio("fare_sum", "distance_sum").alias("fare_per_mile"),
+        rounded_ratio(F.col("distance_sum") * 60, hours).alias("avg_speed"))
+        .orderBy("hour_of_day", F.desc("fare_per_hour"), "Zone", "Borough"))
+
+
 def trips_by_weekday_hour(trips: DataFrame) -> DataFrame:
     """weekday (1 = Monday ... 7 = Sunday), weekday_name, hour_of_day,
     trip_count and avg_fare: the weekly demand grid, at most 168 rows.

@@ -7,38 +7,39 @@ month C. Saved models go under the session's warehouse folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from metered.operators import fare_model
+from metered.operators import backtest, fare_model
 from metered.plans import monthly
-from metered.plans.inputs import MonthSource, run_root
+from metered.plans.inputs import MONTH, YEAR, MonthSource, run_root
 
 
 def _frame(spark: SparkSession, folder: str) -> DataFrame:
     return fare_model.model_frame(MonthSource(spark, folder).clean())
 
 
-def model_frame(spark: SparkSession, folder: str) -> DataFrame:
+def model_frame(spark: SparkSession, folder: str, counts: Observation | None = None) -> DataFrame:
     """The fare label and six features of every complete clean trip.
 
-    The row counts before and after dropping incomplete rows are observed
-    as ``model_frame`` while the result is computed; a query listener gets them.
+    Once the result was computed, ``counts.get`` has rows_before and
+    rows_after: the clean trips before and after dropping incomplete ones.
     """
     clean = MonthSource(spark, folder).clean()
     complete = fare_model.complete_rows(clean, [fare_model.LABEL, *fare_model.FEATURES])
     return fare_model.model_frame(clean.observe(
-        "model_frame", F.count(F.lit(1)).alias("rows_before"), F.count_if(complete).alias("rows_after")))
+        counts or Observation(), F.count(F.lit(1)).alias("rows_before"), F.count_if(complete).alias("rows_after")))
 
 
-def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+def train_test_split(spark: SparkSession, folder: str, counts: Observation | None = None) -> DataFrame:
     """The model frame with split = 'train' (about 80%) or 'test'.
 
-    The size of each part is observed as ``train_test_split`` while the
-    result is computed; a query listener gets it.
+    Once the result was computed, ``counts.get`` has train_rows and test_rows.
     """
     labelled = fare_model.drop_incomplete(monthly.split_trips(MonthSource(spark, folder).clean()))
-    return labelled.observe("train_test_split", *(F.count_if(F.col("split") == part).alias(f"{part}_rows")
+    return labelled.observe(counts or Observation(), *(F.count_if(F.col("split") == part).alias(f"{part}_rows")
                                                   for part in ("train", "test")))
 
 
@@ -108,3 +109,9 @@ def fare_residuals_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     clean = month.clean()
     model = fare_model.fit_fare_model(fare_model.model_frame(clean))
     return fare_model.fare_residuals_by_zone(clean, month.zones(), model)
+
+
+def backtest_fare_model(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Errors of models trained up to the 8th, 15th, 22nd and 29th, each on the trips until the next."""
+    starts = [dt.datetime(year, month, day) for day in range(8, 30, 7) if day <= 28 or month != 2]
+    return backtest.backtest_fare_model(MonthSource(spark, folder).clean(), starts)

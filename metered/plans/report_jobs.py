@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metered.operators import cleaning, reports
+from metered.operators import cleaning, demand, reports, routes
 from metered.operators.joins import with_pickup_zone as join_pickup_zone
-from metered.plans.inputs import MonthSource
+from metered.plans.inputs import MONTH, YEAR, MonthSource
 from metered.sources.raw_trips import conform_raw
 
 
@@ -150,3 +150,20 @@ def resent_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     later = {name: df.select(*main.columns) if all(c in df.columns for c in main.columns) else df
              for name, df in zip(month.trip_files[1:], frames[1:])}
     return cleaning.resent_trip_rows(main, later)
+
+
+def driver_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    """What an hour and a mile of driving earn per pickup hour and zone."""
+    month = MonthSource(spark, folder)
+    return reports.driver_earnings(month.clean(), month.zones())
+
+
+def route_fare_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual fares and duration between each pair of zones."""
+    month = MonthSource(spark, folder)
+    return routes.route_fare_quotes(month.clean(), month.zones())
+
+
+def hourly_demand_check(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Raw pickups of each clock hour of the month beside what is usual for its weekday and hour."""
+    return demand.hourly_demand_check(MonthSource(spark, folder).raw(), year, month)

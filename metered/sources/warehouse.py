@@ -26,6 +26,7 @@ from metered.sources.raw_trips import read_raw_trips
 
 PARTITION_COLUMN = "hour_of_day"
 DELIVERY_KEY = "delivery"
+PROCESSED = "processed"
 
 
 def month_folder(root: str, area: str, year: int, month: int) -> str:
@@ -38,7 +39,7 @@ def raw_month_folder(root: str, year: int, month: int) -> str:
 
 
 def processed_month_folder(root: str, year: int, month: int) -> str:
-    return month_folder(root, "processed", year, month)
+    return month_folder(root, PROCESSED, year, month)
 
 
 def lookup_folder(root: str) -> str:
