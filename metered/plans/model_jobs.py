@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from metered.operators import backtest, fare_model
+from metered.operators import backtest, duration_model, fare_model
 from metered.plans import monthly
 from metered.plans.inputs import MONTH, YEAR, MonthSource, run_root
 
@@ -115,3 +115,16 @@ def backtest_fare_model(spark: SparkSession, folder: str, year: int = YEAR, mont
     """Errors of models trained up to the 8th, 15th, 22nd and 29th, each on the trips until the next."""
     starts = [dt.datetime(year, month, day) for day in range(8, 30, 7) if day <= 28 or month != 2]
     return backtest.backtest_fare_model(MonthSource(spark, folder).clean(), starts)
+
+
+def predict_trip_duration(spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(YEAR, MONTH, 25), model_path: str | None = None) -> DataFrame:
+    """Predict how long trips from ``start`` on take, with a model of the earlier ones that is saved to ``model_path``."""
+    clean = MonthSource(spark, folder).clean()
+    later = F.col("tpep_pickup_datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    path = model_path or run_root(spark, folder, "predict_trip_duration") + "/duration_model"
+    fare_model.save_model(duration_model.fit_duration_model(clean.where(~later)), path)
+    trips = clean.where(later).select(*duration_model.INPUTS, "trip_duration_mins")
+    predicted = duration_model.predict_durations(fare_model.load_model(path), trips)
+    error = predicted.agg(F.avg(F.abs(F.col("predicted_mins") - F.col("trip_duration_mins")))).first()[0]
+    print(f"mean absolute error: {error} minutes")
+    return predicted

@@ -7,9 +7,11 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from metered.operators import cleaning, demand, reports, routes
+from metered.operators import cleaning, demand, reports, routes, taxis
 from metered.operators.joins import with_pickup_zone as join_pickup_zone
 from metered.plans.inputs import MONTH, YEAR, MonthSource
 from metered.sources.raw_trips import conform_raw
@@ -167,3 +169,20 @@ def route_fare_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_demand_check(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     """Raw pickups of each clock hour of the month beside what is usual for its weekday and hour."""
     return demand.hourly_demand_check(MonthSource(spark, folder).raw(), year, month)
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(YEAR, MONTH, 25)) -> DataFrame:
+    """Expected pickups per zone and hour of the week from ``start``."""
+    month = MonthSource(spark, folder)
+    return demand.forecast_zone_demand(month.clean(), month.zones(), start)
+
+
+def next_fare_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how soon a taxi is taken again where a trip ends."""
+    month = MonthSource(spark, folder)
+    return taxis.next_fare_wait(month.clean(), month.zones())
+
+
+def shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of trips of each route could share a taxi."""
+    return taxis.shareable_trips(MonthSource(spark, folder).clean())
