@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 OPEN, AND, CLOSE = "<turn ", "<and>", "</turn>\n"
 TRAINED_ROLE = "assistant"
+BLOCK = 256  # numbers summed at once
+CUT = 4096  # characters; a position in a text is found by counting from its start, so long texts are cut first
 
 
 def escaped(text: Column) -> Column:
@@ -35,6 +37,11 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def _running_total(numbers: Column) -> Column:
+    """0, then the sums of the first numbers. Every step copies the array, so long ones are summed in blocks."""
+    return F.aggregate(numbers, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """One formatted text and loss mask per conversation.
 
@@ -60,11 +67,13 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.struct(text.alias("piece"), (run["role"] == TRAINED_ROLE).alias("loss")),
         F.struct(F.when(i == F.size(run["texts"]) - 1, F.lit(CLOSE)).otherwise(F.lit("")).alias("piece"),
                  F.lit(False).alias("loss")))))))
-    ends = F.aggregate("pieces", F.array(F.lit(0)),
-                       lambda ends, p: F.concat(ends, F.array(F.element_at(ends, -1) + F.length(p["piece"]))))
-    spans = F.transform("pieces", lambda p, i: F.when(
-        p["loss"], F.struct(F.get("ends", i).alias("start"), F.get("ends", i + 1).alias("end"))))
-    return (chats.withColumn("starts", starts).withColumn("runs", runs).withColumn("pieces", pieces).withColumn("ends", ends)
+    lengths = F.transform("pieces", lambda p: F.length(p["piece"]))
+    block = lambda i: F.call_function("div", i, F.lit(BLOCK)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), block(F.size("pieces") - 1)), lambda b: _running_total(F.slice("lengths", b * BLOCK + 1, BLOCK)))
+    start = lambda i: F.get(F.get("blocks", block(i)), i % BLOCK) + F.get("before", block(i))
+    spans = F.transform("pieces", lambda p, i: F.when(p["loss"], F.struct(start(i).alias("start"), (start(i) + F.length(p["piece"])).alias("end"))))
+    return (chats.withColumn("starts", starts).withColumn("runs", runs).withColumn("pieces", pieces).withColumn("lengths", lengths)
+            .withColumn("blocks", blocks).withColumn("before", _running_total(F.transform("blocks", lambda b: F.element_at(b, -1))))
             .select("conv_id", F.array_join(F.transform("pieces", lambda p: p["piece"]), "").alias("formatted"),
                     F.filter(spans, lambda s: s.isNotNull()).alias("loss_spans")))
 
@@ -77,8 +86,13 @@ def read_chats(chats: DataFrame) -> DataFrame:
     texts = lambda run: F.split(F.substr(run, F.length(head(run)) + 2), AND, -1)
     turns = F.flatten(F.transform(runs, lambda run: F.transform(texts(run), lambda text: F.struct(
         role(run).alias("role"), unescaped(text).alias("text")))))
-    masked = F.transform("loss_spans", lambda s: unescaped(F.substr("formatted", s["start"] + 1, s["end"] - s["start"])))
-    return chats.withColumn("turns", turns).withColumn("loss_text", F.array_join(masked, ""))
+    cut = lambda at: F.call_function("div", at, F.lit(CUT)).cast("int")
+    around = lambda cuts, s: F.array_join(F.slice(cuts, cut(s["start"]) + 1, cut(s["end"]) - cut(s["start"]) + 1), "")
+    masked = lambda cuts: F.array_join(F.transform(
+        "loss_spans", lambda s: unescaped(F.substr(around(cuts, s), s["start"] % CUT + 1, s["end"] - s["start"]))), "")
+    # As the only element of an array, the cut text is made once and not for every span.
+    cuts = F.array(F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0)))
+    return chats.withColumn("turns", turns).withColumn("loss_text", F.get(F.transform(cuts, masked), 0))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

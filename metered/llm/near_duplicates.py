@@ -12,9 +12,12 @@ What keeps this linear in the input:
 * equal shingle sets are one class from the start, whatever their number;
 * only nodes with two or more classes go on, and full texts travel only to
   nodes where their document may have a partner it met in no earlier tree;
-* a node that no token splits is cut into blocks, and every pair of blocks
-  is compared, so no task holds more than ``leaf_documents`` documents and
-  no pair is skipped;
+* a node that no token splits is cut into blocks that all hold the same few
+  pivots. Nearly all of its documents are then linked, directly or over
+  pivots, and need no comparison with each other; the others are compared
+  with every block. So no pair is skipped, no task holds more than
+  ``leaf_documents`` documents, and near copies of one text cost no more
+  each, however many there are;
 * a compared node returns a spanning forest of its links, not all pairs.
 """
 
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -149,14 +153,14 @@ def _compare(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int
     yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
 
 
-def _small_nodes(sets: DataFrame, leaf_documents: int, leaf_shingles: int) -> DataFrame:
-    """(leaf, tree, doc_id, n_shingles) for all nodes small enough to compare."""
+def _small_nodes(sets: DataFrame, leaf_documents: int, leaf_shingles: int) -> tuple[DataFrame, DataFrame | None]:
+    """(leaf, tree, doc_id, n_shingles) for all nodes small enough to compare, and the members of those that stay large."""
     token = lambda level: F.element_at("tokens", F.col("tree") * DEPTH + level + 1)
     rows = sets.select("doc_id", "n_shingles", "tokens",
                        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     rows = rows.select("doc_id", "n_shingles", "tree", F.xxhash64("tree", token(0)).alias("leaf"),
                        *(token(level).alias(f"t{level}") for level in range(1, DEPTH)))
-    leaves = []
+    leaves, large = [], None
     small = (F.col("node_documents") <= leaf_documents) & (F.col("node_shingles") <= leaf_shingles)
     for level in range(1, DEPTH + 1):
         counts = (rows.groupBy("leaf").agg(F.count("*").alias("node_documents"), F.sum("n_shingles").alias("node_shingles"))
@@ -170,17 +174,47 @@ def _small_nodes(sets: DataFrame, leaf_documents: int, leaf_shingles: int) -> Da
         if level < DEPTH:
             rows = rows.withColumn("leaf", F.xxhash64("leaf", f"t{level}")).drop("node_documents", "node_shingles")
         else:
-            blocks = F.greatest(F.ceil(2 * F.col("node_documents") / leaf_documents),
-                                F.ceil(2 * F.col("node_shingles") / leaf_shingles), F.lit(2)).cast("int")
-            own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-            paired = (rows.withColumn("blocks", blocks).withColumn("own", own)
-                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("own <> other"))
-            leaves.append(paired.select(F.xxhash64("leaf", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"),
-                                        "tree", "doc_id", "n_shingles"))
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionByName(more)
-    return out
+            large = _in_blocks(rows, "node_documents", "node_shingles", leaf_documents / 2, leaf_shingles / 2, "block", "blocks")
+    if large is not None:
+        pivots = F.least(F.lit(leaf_documents / 4), F.col("node_documents") / F.col("node_shingles") * (leaf_shingles / 4))
+        is_pivot = F.pmod(F.xxhash64(F.lit("pivot"), "doc_id"), F.col("node_documents")) < pivots
+        blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+        leaves.append(large.withColumn("block", F.explode(blocks)).select(F.xxhash64("leaf", "block").alias("leaf"), "tree", "doc_id", "n_shingles"))
+    return reduce(DataFrame.unionByName, leaves), large
+
+
+def _in_blocks(rows: DataFrame, documents: str, shingles: str, most_documents: float, most_shingles: float, block: str, blocks: str) -> DataFrame:
+    """``rows`` dealt out by doc_id, with the number of blocks that keeps each to so many documents and shingles."""
+    n = F.greatest(F.ceil(F.col(documents) / most_documents), F.ceil(F.col(shingles) / most_shingles), F.lit(1)).cast("int")
+    return rows.withColumn(blocks, n).withColumn(block, F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int"))
+
+
+def _outside(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of large nodes that are not in their node's main component."""
+    members = large.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    main = members.groupBy("leaf", "component").count().groupBy("leaf").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    return stored(members.join(main, "leaf").where("component <> main").drop("component", "main"), "others")
+
+
+def _left_over(large: DataFrame, others: DataFrame, leaf_documents: int, leaf_shingles: int) -> DataFrame:
+    """Nodes in which ``others`` meet all members of their large node."""
+    counts = others.groupBy("leaf").agg(F.count("*").alias("other_documents"), F.sum("n_shingles").alias("other_shingles"))
+    parts = lambda rows: _in_blocks(rows.join(counts, "leaf"), "other_documents", "other_shingles", leaf_documents / 4, leaf_shingles / 4, "part", "parts")
+    # Everyone waits in one block for all parts of the others, which visit all blocks but their own.
+    waiting = parts(large).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    visiting = parts(others).withColumn("own", F.col("block")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block <> own")
+    return reduce(DataFrame.unionByName, [rows.select(F.xxhash64("leaf", "block", "part").alias("leaf"), "tree", "doc_id", "n_shingles")
+                                          for rows in (waiting, visiting)])
+
+
+def _compared(nodes: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """u and v: links between documents of the same node, enough to connect all that are linked."""
+    chances = stored(nodes.join(sets.select("doc_id", "tokens"), "doc_id").repartition("leaf").sortWithinPartitions("leaf")
+                     .select("leaf", "tree", "doc_id", "n_shingles", "tokens")
+                     .mapInArrow(lambda b: _estimate(b, percent / 100), "leaf long, doc_id long"), "chances")
+    # Merged at every size: which documents have a chance grows with the corpus.
+    return stored(docs.join(chances.hint("merge"), "doc_id").select("leaf", "doc_id", "text").repartition("leaf").sortWithinPartitions("leaf")
+                  .mapInArrow(lambda b: _compare(b, shingle_words, percent), "u long, v long"), "links")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5,
@@ -202,14 +236,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     sets = stored(profiles.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
                   .agg(F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("s")).select("set_a", "set_b", "s.*"), "sets")
 
-    nodes = _small_nodes(sets, leaf_documents, leaf_shingles)
-    chances = stored(nodes.join(sets.select("doc_id", "tokens"), "doc_id").repartition("leaf").sortWithinPartitions("leaf")
-                     .select("leaf", "tree", "doc_id", "n_shingles", "tokens")
-                     .mapInArrow(lambda b: _estimate(b, percent / 100), "leaf long, doc_id long"), "chances")
-    # Merged at every size: which documents have a chance grows with the corpus.
-    edges = (docs.join(chances.hint("merge"), "doc_id").select("leaf", "doc_id", "text").repartition("leaf").sortWithinPartitions("leaf")
-             .mapInArrow(lambda b: _compare(b, shingle_words, percent), "u long, v long"))
-    joined = connected_components(edges).withColumnRenamed("node", "doc_id")
+    nodes, large = _small_nodes(sets, leaf_documents, leaf_shingles)
+    joined = connected_components(_compared(nodes, docs, sets, percent, shingle_words))
+    others = None if large is None else _outside(large, joined)
+    if others is not None and not others.isEmpty():
+        links = _compared(_left_over(large, others, leaf_documents, leaf_shingles), docs, sets, percent, shingle_words)
+        joined = connected_components(joined.toDF("u", "v").unionByName(links))
+    joined = joined.withColumnRenamed("node", "doc_id")
     classes = (sets.join(joined, "doc_id", "left")
                .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
