@@ -37,6 +37,8 @@ class Feed:
 
     folder: str
     schema: T.StructType
+    #: Where files go once they are read, so that the folder stays quick to list.
+    archive: str | None = None
 
 
 # A file stream skips files that are older than the newest one it has seen by
@@ -55,6 +57,8 @@ def raw_trip_stream(spark: SparkSession, feeds: Sequence[Feed],
         reader = spark.readStream.schema(feed.schema).option("maxFileAge", max_file_age)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if feed.archive:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", feed.archive)
         frames.append(conform_raw(reader.parquet(feed.folder)))
     return stack_by_name(frames)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from metered.operators import fare_model
-from metered.plans import monthly
+from metered.plans import model_jobs, monthly
 from metered.plans.inputs import MonthSource
 
 
@@ -189,3 +191,19 @@ def test_training_split_is_the_same_for_every_file_layout(spark, sf0001):
     test = lambda df: monthly.test_part(df)
     assert test(clean).exceptAll(test(clean.repartition(13))).count() == 0
     assert 0.1 < test(clean).count() / clean.count() < 0.3
+
+
+def test_counts_can_be_read_once_the_result_is_there(spark, odd):
+    clean = MonthSource(spark, odd).clean()
+    frame, split = Observation(), Observation()
+    kept = len(model_jobs.model_frame(spark, odd, frame).collect())
+    parts = {r["split"] for r in model_jobs.train_test_split(spark, odd, split).collect()}
+    assert frame.get == {"rows_before": clean.count(), "rows_after": kept}
+    assert parts == {"train", "test"} and sum(split.get.values()) == kept and min(split.get.values()) > 0
+
+
+def test_features_are_assembled_in_order(spark):
+    row = spark.createDataFrame([(1.5, 7, 10, 20, 3.25, 2.0, "kept")], "trip_distance double, hour_of_day int, pulocationid int, "
+                                "dolocationid int, trip_duration_mins double, passenger_count double, other string")
+    found = fare_model.assemble_features(row).select("other", vector_to_array("features")).first()
+    assert tuple(found) == ("kept", [1.5, 7.0, 10.0, 20.0, 3.25, 2.0])

@@ -128,3 +128,15 @@ def test_a_line_break_in_a_zone_name_is_read_back(spark, scratch_dir):
     zones = spark.createDataFrame([(1, "North", "Pier\nEast", "Core Zone")], "locationid int, borough string, zone string, service_zone string")
     write_zones_csv(zones, f"{scratch_dir}/zones")
     assert read_zones_csv(spark, f"{scratch_dir}/zones").select("zone").collect()[0][0] == "Pier\nEast"
+
+
+def test_a_named_database_and_root_are_used_again(spark, sf0001, scratch_dir):
+    for _ in range(2):
+        rows = warehouse_jobs.register_trips_table(spark, sf0001, database="named_wh", root=scratch_dir).count()
+        assert spark.table("named_wh.taxi_trips").count() == rows > 0
+    assert glob.glob(f"{scratch_dir}/processed/2025/03/hour_of_day=*")
+
+
+def test_cleaning_says_how_many_rows_it_kept(spark, sf0001, capsys):
+    kept = warehouse_jobs.clean_month(spark, sf0001).count()
+    assert f"{kept} clean" in capsys.readouterr().out
