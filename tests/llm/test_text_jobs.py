@@ -78,6 +78,29 @@ def test_near_duplicates_match_all_pairs(documents, rows, nothing, leaf):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_large_nodes_with_several_groups_match_all_pairs(spark):
+    # Near copies of two texts that share most shingles, but not enough to be linked, so their nodes hold both groups.
+    rng = random.Random(8)
+    first = [f"w{i}" for i in range(200)]
+    second = first[:178] + [f"v{i}" for i in range(22)]
+    texts = []
+    for i in range(90):
+        text = list(second if i % 3 == 0 else first)
+        text[rng.randrange(170)] = f"x{i}"
+        texts.append(" ".join(text))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                old, new = sorted((root[i], root[j]), reverse=True)
+                root = [new if r == old else r for r in root]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(documents, percent=85, leaf_documents=12).collect()}
+    assert len(set(root)) > 1 and found == dict(enumerate(root))
+
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 102), (7, 7)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
