@@ -14,6 +14,10 @@ steps avoid that:
   only rule out most of the text, at four bytes for a dozen positions;
 * for the other anchors, the bytes around them are compared. Each block of
   documents sends one copy of equal surroundings, however often they occur.
+
+A line that stands in many documents has other surroundings in nearly each of
+them. The windows around such common anchors are rows of their own, and Spark
+finds the first document of each, so no task holds all places of one line.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ AROUND = BEFORE + ANCHOR + AFTER
 BLOCK_BYTES = 8 << 20
 PIECE = 1 << 16
 ROWS_AT_ONCE = 1 << 11
+COUNTED_AS_ONE = 32  # places of an anchor in a block
+COMMON = 256  # an anchor is common from so many times COUNTED_AS_ONE places
+BLOCKS_PER_TASK = 16
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
@@ -151,8 +158,10 @@ def _ask_anchors(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
             hashes, owner = hashes[order], owner[order]
             first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
             last = np.append(first[1:], len(hashes)) - 1
-            shared = owner[first] != owner[last]
-            keys = hashes[first]
+            # An anchor is sent again for every COUNTED_AS_ONE places, which tells common anchors.
+            times = (last - first) // COUNTED_AS_ONE + 1
+            shared = np.repeat(owner[first] != owner[last], times)
+            keys = np.repeat(hashes[first], times)
             # Anchors shared within the block count as found twice: the top bit of the low half says so.
             short = ((keys << np.uint64(bits)) >> np.uint64(33)).astype(np.uint32) << np.uint32(1) | shared.astype(np.uint32)
             edge = cuts(keys, bits)
@@ -162,23 +171,31 @@ def _ask_anchors(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
                 "anchors": pa.array([short[edge[i]:edge[i + 1]].tobytes() for i in full], pa.binary())})
 
 
-def _shared_anchors(group: pa.Table) -> pa.Table:
-    """Per block, those of its anchors that two or more documents hold."""
+def _shared_anchors(group: pa.Table, common: int) -> pa.Table:
+    """Per block, those of its anchors that two or more documents hold; the top bit marks common ones."""
     sent = [np.frombuffer(x.as_py(), np.uint32) for x in group.column("anchors")]
     every = np.concatenate(sent)
     keys, ids = np.unique(every >> np.uint32(1), return_inverse=True)
-    common = np.bincount(ids, weights=1 + (every & np.uint32(1))) > 1
+    shared = np.bincount(ids, weights=1 + (every & np.uint32(1))) > 1
+    often = np.bincount(ids) >= common
+    keys |= often.astype(np.uint32) << np.uint32(31)
     at = np.cumsum([0, *map(len, sent)])
-    return pa.table({"range": group.column("range"), "block": group.column("block"), "shared": pa.array(
-        [keys[ids[a:b]][common[ids[a:b]]].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())})
+    own = [np.unique(ids[a:b]) for a, b in zip(at[:-1], at[1:])]
+    return pa.table({"range": group.column("range"), "block": group.column("block"),
+                     "shared": pa.array([keys[i[shared[i]]].tobytes() for i in own], pa.binary()),
+                     "common": pa.array([bool((shared & often)[i].any()) for i in own])})
 
 
-def _candidates(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's text and its anchors that other documents may share."""
+def _candidates(row: dict, bits: int, common: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's text and its anchors that other documents may share, either the common or the other ones."""
     data, offsets = _opened(row)
     at, hashes = anchors(data, offsets)
-    wide = [np.frombuffer(a["shared"], np.uint32).astype(np.uint64) | np.uint64(a["range"]) << np.uint64(32) for a in row["answers"] or ()]
-    shared = np.sort(np.concatenate(wide)) if wide else np.zeros(0, np.uint64)
+    wide = []
+    for answer in row["answers"] or ():
+        keys = np.frombuffer(answer["shared"], np.uint32)
+        keys = keys[keys >> np.uint32(31) == common] & np.uint32((1 << 31) - 1)
+        wide.append(keys.astype(np.uint64) | np.uint64(answer["range"]) << np.uint64(32))
+    shared = np.concatenate(wide) if wide else np.zeros(0, np.uint64)
     own = (hashes << np.uint64(bits)) >> np.uint64(33) | (hashes >> np.uint64(64 - bits)) << np.uint64(32)
     found = np.isin(own, shared)
     return data, offsets, at[found], hashes[found]
@@ -197,7 +214,7 @@ def _ask_windows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
     """Surroundings of shared anchors, one copy per block with its first document."""
     for batch in batches:
         for row in batch.to_pylist():
-            data, offsets, at, hashes = _candidates(row, bits)
+            data, offsets, at, hashes = _candidates(row, bits, common=False)
             if not len(at):
                 continue
             around, fits = _surroundings(data, offsets, at)
@@ -213,6 +230,38 @@ def _ask_windows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
                 "around": part(around), "fits": part(fits), "ids": part(ids)})
 
 
+def _common_windows(data: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows around common anchors, a bounded number at a time.
+
+    Yields where windows start, which different ones there are (as places
+    among the starts, the first of equal ones), and which of these each is.
+    """
+    for a in range(0, len(at), ROWS_AT_ONCE):
+        _, fits = _surroundings(data, offsets, at[a:a + ROWS_AT_ONCE])
+        which, k = np.nonzero(fits)
+        starts = np.sort(at[a + which] - k)
+        windows = data[starts[:, None] + np.arange(WINDOW)].view(f"V{WINDOW}").ravel()
+        _, first, same = np.unique(windows, return_index=True, return_inverse=True)
+        yield starts, first, same
+
+
+def _ask_common(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """One row per different window around a block's common anchors, with its first document there."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            data, offsets, at, _ = _candidates(row, bits, common=True)
+            ids, number = np.array(row["doc_ids"], dtype=np.int64), 0
+            for starts, first, _ in _common_windows(data, offsets, at):
+                places = starts[first]
+                windows = data[places[:, None] + np.arange(WINDOW)]
+                ends = np.arange(len(first) + 1, dtype=np.int32) * np.int32(WINDOW)
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array(np.full(len(first), row["block"])), "number": pa.array(np.arange(number, number + len(first))),
+                    "doc_id": pa.array(ids[np.searchsorted(offsets, places, side="right") - 1]),
+                    "window": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(windows.tobytes())])})
+                number += len(first)
+
+
 def repeated_windows(around: np.ndarray, fits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which windows of which anchor also start in a document with a smaller id.
 
@@ -269,7 +318,8 @@ def _results(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
     """Repeated runs of every document, and the hash of what is left."""
     for batch in batches:
         for row in batch.to_pylist():
-            data, offsets, at, hashes = _candidates(row, bits)
+            data, offsets, at, hashes = _candidates(row, bits, common=False)
+            ids = np.array(row["doc_ids"], dtype=np.int64)
             cover = np.zeros(len(data) + 1, dtype=np.int32)
             if len(at):
                 around, fits = _surroundings(data, offsets, at)
@@ -278,12 +328,21 @@ def _results(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
                 found = np.zeros(fits.shape, dtype=bool)
                 answers = b"".join(_unpack(a["repeated"]) for a in row["windows"])
                 found[order] = np.unpackbits(np.frombuffer(answers, np.uint8).reshape(len(order), -1), axis=1, count=OFFSETS)
-                document = np.searchsorted(offsets, at, side="right")
+                document = ids[np.searchsorted(offsets, at, side="right") - 1]
                 found = np.where((document > document[same])[:, None], fits, found[same])
                 which, k = np.nonzero(found)
                 starts = at[which] - k  # every window has one anchor, so no start comes twice
                 cover[starts] += 1
                 cover[starts + WINDOW] -= 1
+            if row["common"]:
+                earlier, number = np.sort(np.array(row["earlier"] or [], dtype=np.int64)), 0
+                for starts, first, same in _common_windows(data, offsets, _candidates(row, bits, common=True)[2]):
+                    document = ids[np.searchsorted(offsets, starts, side="right") - 1]
+                    elsewhere = np.isin(np.arange(number, number + len(first)), earlier)
+                    starts = starts[elsewhere[same] | (document > document[first[same]])]
+                    cover[starts] += 1
+                    cover[starts + WINDOW] -= 1
+                    number += len(first)
             covered = np.cumsum(cover)[:-1] > 0
             starts, ends, digests = [], [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -297,37 +356,46 @@ def _results(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
                 "kept_sha256": pa.array(digests, pa.string())})
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
+def repeated_passages(documents: DataFrame, common: int = COMMON) -> DataFrame:
     """Runs of bytes that also stand in an earlier document.
 
     ``documents`` needs doc_id (unique) and text; other columns are ignored.
     Texts are UTF-8 bytes; null counts as empty. Returns one row per document
     with an id: doc_id, n_bytes, starts and ends (of the maximal repeated
     runs, in bytes, end exclusive) and kept_sha256 (of the other bytes). Of
-    rows that share an id none counts as earlier than the other.
+    rows that share an id none counts as earlier than the other. ``common``
+    only says which anchors are compared as rows of their own; results are
+    the same for every value.
     """
     block = "block long, doc_ids array<long>, sizes array<long>, data binary"
     blocks = stored(documents.where("doc_id IS NOT NULL")
                     .select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
                     .mapInArrow(_blocks, block), "blocks")
-    total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    total, tasks = blocks.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0)),
+                              F.ceil(F.count("*") / BLOCKS_PER_TASK)).first()
+    if tasks > int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        blocks = blocks.repartition(tasks, "block")
     bits = range_bits(4 * total * 2 // OFFSETS)  # an anchor's surroundings take the room of several keys
     shared = (blocks.mapInArrow(lambda b: _ask_anchors(b, bits), "range int, block long, anchors binary")
-              .groupBy("range").applyInArrow(_shared_anchors, "range int, block long, shared binary")
-              .groupBy("block").agg(F.collect_list(F.struct("range", "shared")).alias("answers")))
+              .groupBy("range").applyInArrow(lambda g: _shared_anchors(g, common), "range int, block long, shared binary, common boolean")
+              .groupBy("block").agg(F.collect_list(F.struct("range", "shared")).alias("answers"), F.max("common").alias("common")))
     known = stored(shared, "shared-anchors")
     with_anchors = blocks.join(known, "block", "left")
     windows = (with_anchors.mapInArrow(lambda b: _ask_windows(b, bits), "range int, block long, around binary, fits binary, ids binary")
                .groupBy("range").applyInArrow(_answer_windows, "range int, block long, repeated binary")
                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "repeated"))).alias("windows")))
-    return (with_anchors.join(windows, "block", "left")
+    asked = stored(with_anchors.where("common").mapInArrow(lambda b: _ask_common(b, bits), "block long, number long, doc_id long, window binary"),
+                   "common-windows")
+    first = asked.groupBy("window").agg(F.min("doc_id").alias("first"))
+    earlier = asked.join(first, "window").where("first < doc_id").groupBy("block").agg(F.collect_list("number").alias("earlier"))
+    return (with_anchors.join(windows, "block", "left").join(earlier, "block", "left")
             .mapInArrow(lambda b: _results(b, bits),
                         "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept_sha256 string"))
 
 
-def passage_digests(documents: DataFrame) -> DataFrame:
+def passage_digests(documents: DataFrame, common: int = COMMON) -> DataFrame:
     """Per document, how much of it is repeated, in how many runs, and the hash of the rest."""
     total = lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda a, b: a + b)
-    return repeated_passages(documents).select(
+    return repeated_passages(documents, common).select(
         "doc_id", "n_bytes", (total("ends") - total("starts")).alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), "kept_sha256")

@@ -118,7 +118,11 @@ def test_exact_duplicates_match_grouping_by_text(documents, rows, nothing):
     assert exact_duplicates.duplicate_groups(nothing).count() == 0
 
 
-def test_repeated_passages_match_a_search_of_every_window(documents, rows, nothing):
+@pytest.mark.parametrize("common", [repeated_passages.COMMON, 2, 1])
+def test_repeated_passages_match_a_search_of_every_window(spark, rows, nothing, common):
+    line = " This line stands in every one of these. "
+    rows = rows + [(2000 + i, f"{words(random.Random(i), 30)}{line}{words(random.Random(i % 7), 30)}", "a", "", 0) for i in range(150)]
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(3)
     seen: set[bytes] = set()
     want = {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
@@ -130,10 +134,18 @@ def test_repeated_passages_match_a_search_of_every_window(documents, rows, nothi
         seen |= own
         kept = bytes(b for b, c in zip(data, covered) if not c)
         want[i] = (len(data), sum(covered), len(re.findall(b"\1+", bytes(covered))), hashlib.sha256(kept).hexdigest())
-    got = by_id(repeated_passages.passage_digests(documents))
+    got = by_id(repeated_passages.passage_digests(documents, common))
     assert {i: tuple(r)[1:] for i, r in got.items()} == want
     assert sum(w[1] for w in want.values()) > 1000
-    assert repeated_passages.passage_digests(nothing).count() == 0
+    assert repeated_passages.passage_digests(nothing, common).count() == 0
+
+
+def test_rows_that_share_an_id_repeat_only_earlier_documents(spark):
+    text = "One long sentence that is far longer than any window, for all it is worth."
+    documents = spark.createDataFrame([(5, text), (5, text), (6, text), (None, text)], "doc_id long, text string").coalesce(1)
+    for common in (repeated_passages.COMMON, 1):
+        got = repeated_passages.passage_digests(documents, common).collect()
+        assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(5, 0), (5, 0), (6, len(text))]
 
 
 def test_mix_comes_near_its_targets_and_is_repeatable(spark, nothing):
