@@ -23,14 +23,24 @@ from pyspark.sql import functions as F
 from metered.llm import range_coder
 from metered.llm.text_arrays import slices
 
-SECTION_TOKENS = 1024 * range_coder.BLOCK
-CACHED_CHARACTERS = 8_000_000
+SECTION_TOKENS = 2048 * range_coder.BLOCK
+CACHED_CHARACTERS = 12_000_000
 
 SECTION = ("part int, section int, doc_ids array<long>, lengths array<long>, n_tokens long, frequencies binary, "
            "blocks array<binary>, checksums array<long>")
 
 #: A space before anything but white space starts a new word in byte-level vocabularies, whatever stands around it.
 WORD_START = re.compile(r"(?= \S)")
+OTHER_SPACE = re.compile(r" (?!\S)")
+PLAIN = re.compile(r"\S+")
+SIDE_BY_SIDE = 256  # words encoded in one call
+
+
+def _words(text: str) -> list[str]:
+    """A text's words without the space that starts them; what comes before the first has a space put before it."""
+    words = text.split(" ") if not OTHER_SPACE.search(text) else [w[i > 0:] for i, w in enumerate(WORD_START.split(text))]
+    words[0] = " " + words[0]
+    return words
 
 
 class WordCachingTokenizer:
@@ -49,28 +59,48 @@ class WordCachingTokenizer:
         self.vocabulary = self.tokenizer.get_vocab_size()
         if any(" " in t.content or t.lstrip or t.rstrip or t.single_word for t in self.tokenizer.get_added_tokens_decoder().values()):
             raise ValueError("the tokenizer has special tokens that depend on spaces")
+        self.spaced = np.zeros(self.vocabulary, dtype=bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.numbers = defaultdict(count().__next__)  # numbers words as they are first asked for
-        self.ids, self.ends, self.characters = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
+        self.ids, self.starts, self.sizes, self.characters = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words and keep their ids.
+
+        Words without white space are encoded side by side, which saves a
+        call for each; an id that starts with a space starts a word.
+        """
+        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        joined = [w for w, is_plain in zip(words, plain) if is_plain]
+        runs = [" " + " ".join(joined[a:a + SIDE_BY_SIDE]) for a in range(0, len(joined), SIDE_BY_SIDE)]
+        others = [w[1:] if w[0] == " " else " " + w for w, is_plain in zip(words, plain) if not is_plain]
+        found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(runs + others, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int32), *found[:len(runs)]])
+        starts = np.flatnonzero(self.spaced[ids])
+        other_sizes = np.array([len(f) for f in found[len(runs):]], dtype=np.int64)
+        sizes, places = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[plain], places[plain] = np.diff(starts, append=len(ids)), starts
+        sizes[~plain], places[~plain] = other_sizes, len(ids) + np.cumsum(other_sizes) - other_sizes
+        self.starts, self.sizes = np.append(self.starts, places + len(self.ids)), np.append(self.sizes, sizes)
+        self.ids = np.concatenate([self.ids, ids, *found[len(runs):]])
+        self.characters += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
         if self.characters > CACHED_CHARACTERS:
             self._forget()
-        pieces = [WORD_START.split(t) for t in texts]
-        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64)
-        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.ends) + 1))[::-1]
+        words = [_words(t) for t in texts]
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.sizes)))[::-1]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.characters += sum(map(len, new))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])])
-        sizes = self.ends[words + 1] - self.ends[words]
+            self._learn(new)
+        sizes = self.sizes[numbers]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.repeat(self.ends[words] - before[:-1], sizes) + np.arange(before[-1])
-        return self.ids[places], np.diff(before[np.cumsum([0, *map(len, pieces)])])
+        places = np.repeat(self.starts[numbers] - before[:-1], sizes) + np.arange(before[-1])
+        return self.ids[places], np.diff(before[np.cumsum([0, *map(len, words)])])
 
 
 _tokenizers: dict[int, WordCachingTokenizer] = {}
