@@ -12,7 +12,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from metered.llm import range_coder
 from metered.llm.text_arrays import slices
 
 SECTION_TOKENS = 2048 * range_coder.BLOCK
-CACHED_CHARACTERS = 12_000_000
+CACHED_CHARACTERS = 16_000_000
 
 SECTION = ("part int, section int, doc_ids array<long>, lengths array<long>, n_tokens long, frequencies binary, "
            "blocks array<binary>, checksums array<long>")
@@ -32,7 +32,6 @@ SECTION = ("part int, section int, doc_ids array<long>, lengths array<long>, n_t
 #: A space before anything but white space starts a new word in byte-level vocabularies, whatever stands around it.
 WORD_START = re.compile(r"(?= \S)")
 OTHER_SPACE = re.compile(r" (?!\S)")
-PLAIN = re.compile(r"\S+")
 SIDE_BY_SIDE = 256  # words encoded in one call
 
 
@@ -70,13 +69,13 @@ class WordCachingTokenizer:
     def _learn(self, words: list[str]) -> None:
         """Encode new words and keep their ids.
 
-        Words without white space are encoded side by side, which saves a
-        call for each; an id that starts with a space starts a word.
+        Words without further spaces are encoded side by side, which saves a
+        call for each; there, an id that starts with a space starts a word.
         """
-        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
-        joined = [w for w, is_plain in zip(words, plain) if is_plain]
+        plain = np.array([" " not in w for w in words])
+        joined = list(compress(words, plain))
         runs = [" " + " ".join(joined[a:a + SIDE_BY_SIDE]) for a in range(0, len(joined), SIDE_BY_SIDE)]
-        others = [w[1:] if w[0] == " " else " " + w for w, is_plain in zip(words, plain) if not is_plain]
+        others = [w[1:] if w[0] == " " else " " + w for w in compress(words, ~plain)]
         found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(runs + others, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.int32), *found[:len(runs)]])
         starts = np.flatnonzero(self.spaced[ids])
