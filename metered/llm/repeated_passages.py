@@ -1,28 +1,28 @@
 """Passages that occur in an earlier document, byte for byte.
 
 A byte is repeated if it lies in a string of ``WINDOW`` bytes that also
-starts in a document with a smaller id. The suffixes that begin at such
-strings are compared by prefix hashes of a polynomial, and only up to
-``WINDOW`` bytes, which is all the question needs; suffixes that a sort
-brings together are verified on their bytes.
-
-Sorting every suffix of a corpus would move several times its size. Two
-steps avoid that:
+starts in a document with a smaller id. Comparing every such string would
+move several times the size of a corpus. Three steps avoid that:
 
 * every window holds one anchor, the short string in it with the least
   hash. Equal windows have equal anchors, so anchors found in one document
   only rule out most of the text, at four bytes for a dozen positions;
-* for the other anchors, the bytes around them are compared. Each block of
-  documents sends one copy of equal surroundings, however often they occur.
+* the bytes around the other anchors are compared by hashes of 80 bits. Where
+  an earlier document has the same surroundings, all windows in them are
+  repeated, and only the first document that has them goes on;
+* the windows in those are compared one by one. The suffixes that start at
+  them are sorted by prefix hashes of a polynomial and verified on their bytes.
 
 A line that stands in many documents has other surroundings in nearly each of
-them. The windows around such common anchors are rows of their own, and Spark
-finds the first document of each, so no task holds all places of one line.
+them. The windows around such common anchors are spread by their own hashes
+instead of the anchor's, so no task holds all places of one line, and a window
+costs a dozen bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from metered.llm.packed import block_ids, cuts, range_bits
 from metered.llm.tables import stored
-from metered.llm.text_arrays import BYTE_VALUES, flat_text, mix, powers, slices
+from metered.llm.text_arrays import BASE, BYTE_VALUES, flat_text, mix, powers, random_words, slices
 
 WINDOW = 50
 ANCHOR = 26
@@ -46,6 +46,8 @@ ROWS_AT_ONCE = 1 << 11
 COUNTED_AS_ONE = 32  # places of an anchor in a block
 COMMON = 256  # an anchor is common from so many times COUNTED_AS_ONE places
 BLOCKS_PER_TASK = 16
+PLACES_AT_ONCE = 1 << 15  # common anchors whose windows a block asks about in one message
+OTHER_VALUES = random_words(256, seed=3)
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
@@ -93,18 +95,43 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, np.concatenate(hashes)[first]
 
 
-def _surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes around anchors, and which of the anchor's windows fit into the document (as bits)."""
+def _room(offsets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and after an anchor its windows can reach within the document."""
     row = np.searchsorted(offsets, at, side="right") - 1
-    before = np.minimum(at - offsets[row], BEFORE)
-    after = np.minimum(offsets[row + 1] - at - ANCHOR, AFTER)
+    return np.minimum(at - offsets[row], BEFORE), np.minimum(offsets[row + 1] - at - ANCHOR, AFTER)
+
+
+def _fitting(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of an anchor's windows fit into the document; window k starts k bytes before the anchor."""
+    k = np.arange(OFFSETS)
+    return (k <= before[:, None]) & (AFTER - k <= after[:, None])
+
+
+def _surroundings(data: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Bytes around anchors, zero beyond the document."""
     place, around = np.arange(AROUND) - BEFORE, np.zeros((len(at), AROUND), np.uint8)
     for a in range(0, len(at), ROWS_AT_ONCE):
         now = slice(a, a + ROWS_AT_ONCE)
         real = (place >= -before[now, None]) & (place < ANCHOR + after[now, None])
         around[now] = np.where(real, data[np.clip(at[now, None] + place, 0, len(data) - 1)], np.uint8(0))
-    k = np.arange(OFFSETS)  # the window starts k bytes before the anchor
-    return around, (k <= before[:, None]) & (AFTER - k <= after[:, None])
+    return around
+
+
+def _string_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """80 bits that tell strings of up to ``AROUND`` bytes and their marks apart; starts ascend."""
+    high, low = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint16)
+    edges = np.searchsorted(starts, np.arange(0, len(data) + PIECE, PIECE))
+    for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        if a == b:
+            continue
+        text = data[piece * PIECE:(piece + 1) * PIECE + AROUND]
+        (up, down), start = powers(len(text)), starts[a:b] - piece * PIECE
+        for out, values, shift in ((high, BYTE_VALUES, 0), (low, OTHER_VALUES, 48)):
+            sums = np.zeros(len(text) + 1, dtype=np.uint64)
+            np.cumsum(values[text] * up, out=sums[1:])
+            sums = (sums[start + sizes[a:b]] - sums[start]) * down[start]
+            out[a:b] = mix(sums + marks[a:b].astype(np.uint64) * np.uint64(BASE)) >> np.uint64(shift)
+    return high, low
 
 
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
@@ -143,32 +170,38 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, since each holds a block of text."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(_unpack(row["data"]), np.uint8), np.concatenate([[0], np.cumsum(row["sizes"])]).astype(np.int64)
 
 
 def _ask_anchors(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Each block's distinct anchors, and which of them it holds in two documents."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data, offsets = _opened(row)
-            at, hashes = anchors(data, offsets)
-            owner = np.searchsorted(offsets, at, side="right")
-            order = np.lexsort((owner, hashes))
-            hashes, owner = hashes[order], owner[order]
-            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-            last = np.append(first[1:], len(hashes)) - 1
-            # An anchor is sent again for every COUNTED_AS_ONE places, which tells common anchors.
-            times = (last - first) // COUNTED_AS_ONE + 1
-            shared = np.repeat(owner[first] != owner[last], times)
-            keys = np.repeat(hashes[first], times)
-            # Anchors shared within the block count as found twice: the top bit of the low half says so.
-            short = ((keys << np.uint64(bits)) >> np.uint64(33)).astype(np.uint32) << np.uint32(1) | shared.astype(np.uint32)
-            edge = cuts(keys, bits)
-            full = [i for i in range(len(edge) - 1) if edge[i] < edge[i + 1]]
-            yield pa.RecordBatch.from_pydict({
-                "range": pa.array(full, pa.int32()), "block": pa.array([row["block"]] * len(full), pa.int64()),
-                "anchors": pa.array([short[edge[i]:edge[i + 1]].tobytes() for i in full], pa.binary())})
+    for row in _rows(batches):
+        data, offsets = _opened(row)
+        at, hashes = anchors(data, offsets)
+        owner = np.searchsorted(offsets, at, side="right")
+        order = np.lexsort((owner, hashes))
+        hashes, owner = hashes[order], owner[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
+        last = np.append(first[1:], len(hashes)) - 1
+        # An anchor is sent again for every COUNTED_AS_ONE places, which tells common anchors.
+        times = (last - first) // COUNTED_AS_ONE + 1
+        shared = np.repeat(owner[first] != owner[last], times)
+        keys = np.repeat(hashes[first], times)
+        # Anchors shared within the block count as found twice: the top bit of the low half says so.
+        short = ((keys << np.uint64(bits)) >> np.uint64(33)).astype(np.uint32) << np.uint32(1) | shared.astype(np.uint32)
+        edge = cuts(keys, bits)
+        full = [i for i in range(len(edge) - 1) if edge[i] < edge[i + 1]]
+        yield pa.RecordBatch.from_pydict({
+            "range": pa.array(full, pa.int32()), "block": pa.array([row["block"]] * len(full), pa.int64()),
+            "anchors": pa.array([short[edge[i]:edge[i + 1]].tobytes() for i in full], pa.binary())})
 
 
 def _shared_anchors(group: pa.Table, common: int) -> pa.Table:
@@ -182,84 +215,144 @@ def _shared_anchors(group: pa.Table, common: int) -> pa.Table:
     at = np.cumsum([0, *map(len, sent)])
     own = [np.unique(ids[a:b]) for a, b in zip(at[:-1], at[1:])]
     return pa.table({"range": group.column("range"), "block": group.column("block"),
-                     "shared": pa.array([keys[i[shared[i]]].tobytes() for i in own], pa.binary()),
-                     "common": pa.array([bool((shared & often)[i].any()) for i in own])})
+                     "shared": pa.array([keys[i[shared[i]]].tobytes() for i in own], pa.binary())})
+
+
+class _Strings:
+    """Different strings among those that start at ascending places, in the order of their hashes."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, marks: np.ndarray):
+        high, low = _string_hashes(data, starts, sizes, marks)
+        order = np.argsort(high, kind="stable")
+        high, low = high[order], low[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+        self.first = order[new]  # the first place of each string
+        self.which = np.empty(len(order), np.int64)  # the string at each place
+        self.which[order] = np.cumsum(new) - 1
+        self.high, self.low = high[new], low[new]
+
+    def questions(self, ids: np.ndarray, block: int, piece: int, bits: int) -> pa.RecordBatch:
+        """Asks each hash range whether documents before ``ids`` have these strings."""
+        edge = cuts(self.high, bits)
+        full = [i for i in range(len(edge) - 1) if edge[i] < edge[i + 1]]
+        part = lambda values, pack: pa.array([pack(values[edge[i]:edge[i + 1]]) for i in full], pa.binary())
+        return _questions(full, block, piece, high=part(self.high, np.ndarray.tobytes), low=part(self.low, np.ndarray.tobytes), ids=part(ids, _pack))
+
+
+@dataclass
+class _Places:
+    """A block's anchors that other documents may share, and which surroundings are the same."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    ids: np.ndarray  # of the block's documents
+    at: np.ndarray
+    anchors: np.ndarray  # their hashes
+    common: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    strings: _Strings  # the surroundings
+
+    def documents(self, at: np.ndarray) -> np.ndarray:
+        return self.ids[np.searchsorted(self.offsets, at, side="right") - 1]
 
 
-def _candidates(row: dict, bits: int, common: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's text and its anchors that other documents may share, either the common or the other ones."""
+QUESTION = "range int, block long, piece int, high binary, low binary, around binary, fits binary, ids binary"
+ANSWER = "range int, block long, piece int, repeated binary"
+BY_ANCHOR = -1  # the piece of questions that are spread by anchors
+
+
+def _questions(ranges: list[int], block: int, piece: int, **columns: pa.Array) -> pa.RecordBatch:
+    nothing = pa.nulls(len(ranges), pa.binary())
+    return pa.RecordBatch.from_pydict({
+        "range": pa.array(ranges, pa.int32()), "block": pa.array([block] * len(ranges), pa.int64()), "piece": pa.array([piece] * len(ranges), pa.int32()),
+        **{name: columns.get(name, nothing) for name in ("high", "low", "around", "fits", "ids")}})
+
+
+def _unpacked(answers: list[dict] | None, piece: int) -> np.ndarray:
+    return np.frombuffer(b"".join(_unpack(a["repeated"]) for a in answers or () if a["piece"] == piece), np.uint8)
+
+
+def _places(row: dict, bits: int) -> _Places:
     data, offsets = _opened(row)
     at, hashes = anchors(data, offsets)
-    wide = []
+    keys = [np.zeros(0, np.uint64)]
     for answer in row["answers"] or ():
-        keys = np.frombuffer(answer["shared"], np.uint32)
-        keys = keys[keys >> np.uint32(31) == common] & np.uint32((1 << 31) - 1)
-        wide.append(keys.astype(np.uint64) | np.uint64(answer["range"]) << np.uint64(32))
-    shared = np.concatenate(wide) if wide else np.zeros(0, np.uint64)
+        keys.append(np.frombuffer(answer["shared"], np.uint32).astype(np.uint64) | np.uint64(answer["range"]) << np.uint64(32))
+    keys, top = np.concatenate(keys), np.uint64(1 << 31)
+    often = (keys & top) > 0
     own = (hashes << np.uint64(bits)) >> np.uint64(33) | (hashes >> np.uint64(64 - bits)) << np.uint64(32)
-    found = np.isin(own, shared)
-    return data, offsets, at[found], hashes[found]
+    found = np.isin(own, keys & ~top)
+    at, hashes, common = at[found], hashes[found], np.isin(own[found], keys[often] & ~top)
+    before, after = _room(offsets, at)
+    return _Places(data, offsets, np.array(row["doc_ids"], dtype=np.int64), at, hashes, common, before, after,
+                   _Strings(data, at - before, before + ANCHOR + after, before))
 
 
-def _distinct(around: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First row of equal surroundings, and for every row which first it equals."""
-    key = _row_hashes(around) + _row_hashes(np.packbits(fits, axis=1)) * np.uint64(3)
-    _, first, same = np.unique(key, return_index=True, return_inverse=True)
-    equal = (around == around[first[same]]).all(1) & (fits == fits[first[same]]).all(1)
-    own = np.arange(len(around))
-    return np.unique(np.concatenate([first, own[~equal]])), np.where(equal, first[same], own)
+def _ask_surroundings(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Different surroundings of a block's shared anchors, each with its first document there."""
+    for row in _rows(batches):
+        places = _places(row, bits)
+        yield places.strings.questions(places.documents(places.at[places.strings.first]), row["block"], 0, bits)
 
 
-def _ask_windows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Surroundings of shared anchors, one copy per block with its first document."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data, offsets, at, hashes = _candidates(row, bits, common=False)
-            if not len(at):
-                continue
-            around, fits = _surroundings(data, offsets, at)
-            first, _ = _distinct(around, fits)
-            first = first[np.argsort(hashes[first], kind="stable")]
-            ids = np.array(row["doc_ids"], dtype=np.int64)[np.searchsorted(offsets, at[first], side="right") - 1]
-            around, fits = around[first], np.packbits(fits[first], axis=1)
-            edge = cuts(hashes[first], bits)
-            full = [i for i in range(len(edge) - 1) if edge[i] < edge[i + 1]]
-            part = lambda values: pa.array([_pack(values[edge[i]:edge[i + 1]]) for i in full], pa.binary())
-            yield pa.RecordBatch.from_pydict({
-                "range": pa.array(full, pa.int32()), "block": pa.array([row["block"]] * len(full), pa.int64()),
-                "around": part(around), "fits": part(fits), "ids": part(ids)})
-
-
-def _common_windows(data: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows around common anchors, a bounded number at a time.
-
-    Yields where windows start, which different ones there are (as places
-    among the starts, the first of equal ones), and which of these each is.
-    """
-    for a in range(0, len(at), ROWS_AT_ONCE):
-        _, fits = _surroundings(data, offsets, at[a:a + ROWS_AT_ONCE])
-        which, k = np.nonzero(fits)
-        starts = np.sort(at[a + which] - k)
-        windows = data[starts[:, None] + np.arange(WINDOW)].view(f"V{WINDOW}").ravel()
-        _, first, same = np.unique(windows, return_index=True, return_inverse=True)
-        yield starts, first, same
+def _answer_strings(group: pa.Table) -> pa.Table:
+    """Which strings a document with a smaller id has, as one byte each, packed."""
+    joined = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+    high, low = joined("high", np.uint64), joined("low", np.uint16)
+    ids = [np.frombuffer(_unpack(x.as_py()), np.int64) for x in group.column("ids")]
+    at, ids = np.cumsum([0, *map(len, ids)]), np.concatenate(ids)
+    order = np.lexsort((low, high))
+    high, low = high[order], low[order]
+    new = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))
+    least = np.minimum.reduceat(ids[order], np.flatnonzero(new))
+    earlier = np.empty(len(ids), dtype=bool)
+    earlier[order] = least[np.cumsum(new) - 1] < ids[order]
+    return _answers(group, [earlier[a:b] for a, b in zip(at[:-1], at[1:])])
 
 
-def _ask_common(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """One row per different window around a block's common anchors, with its first document there."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data, offsets, at, _ = _candidates(row, bits, common=True)
-            ids, number = np.array(row["doc_ids"], dtype=np.int64), 0
-            for starts, first, _ in _common_windows(data, offsets, at):
-                places = starts[first]
-                windows = data[places[:, None] + np.arange(WINDOW)]
-                ends = np.arange(len(first) + 1, dtype=np.int32) * np.int32(WINDOW)
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array(np.full(len(first), row["block"])), "number": pa.array(np.arange(number, number + len(first))),
-                    "doc_id": pa.array(ids[np.searchsorted(offsets, places, side="right") - 1]),
-                    "window": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(windows.tobytes())])})
-                number += len(first)
+def _answers(group: pa.Table, repeated: list[np.ndarray]) -> pa.Table:
+    return pa.table({**{name: group.column(name) for name in ("range", "block", "piece")}, "repeated": pa.array(map(_pack, repeated), pa.binary())})
+
+
+def _first_places(places: _Places, row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Which different surroundings an earlier block has, and the first places of the others."""
+    earlier = _unpacked(row["surroundings"], 0).astype(bool)
+    return earlier, np.sort(places.strings.first[~earlier])
+
+
+def _windows(places: _Places, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, _Strings]]:
+    """Windows around common anchors, a bounded number of anchors at a time: places of the anchors, bytes before them, and the windows."""
+    first = first[places.common[first]]
+    for a in range(0, len(first), PLACES_AT_ONCE):
+        now = first[a:a + PLACES_AT_ONCE]
+        which, k = np.nonzero(_fitting(places.before[now], places.after[now]))
+        starts = places.at[now][which] - k  # every window has one anchor, so no start comes twice
+        order = np.argsort(starts)
+        starts, place = starts[order], now[which[order]]
+        yield place, k[order], _Strings(places.data, starts, np.full(len(starts), WINDOW), np.zeros(len(starts), np.int64))
+
+
+def _ask_windows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The surroundings that no earlier document has as a whole: as bytes, or window by window around common anchors."""
+    for row in _rows(batches):
+        places = _places(row, bits)
+        _, first = _first_places(places, row)
+        for piece, (place, _, windows) in enumerate(_windows(places, first)):
+            yield windows.questions(places.documents(places.at[place[windows.first]]), row["block"], piece, bits)
+        first = _by_anchor(places, first)
+        before, after = places.before[first], places.after[first]
+        around, fits = _surroundings(places.data, places.at[first], before, after), np.packbits(_fitting(before, after), axis=1)
+        edge = cuts(places.anchors[first], bits)
+        full = [i for i in range(len(edge) - 1) if edge[i] < edge[i + 1]]
+        part = lambda values: pa.array([_pack(values[edge[i]:edge[i + 1]]) for i in full], pa.binary())
+        yield _questions(full, row["block"], BY_ANCHOR, around=part(around), fits=part(fits), ids=part(places.documents(places.at[first])))
+
+
+def _by_anchor(places: _Places, first: np.ndarray) -> np.ndarray:
+    first = first[~places.common[first]]
+    return first[np.argsort(places.anchors[first], kind="stable")]
 
 
 def repeated_windows(around: np.ndarray, fits: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -304,56 +397,57 @@ def _repeated(around: np.ndarray, fits: np.ndarray, ids: np.ndarray) -> np.ndarr
 
 
 def _answer_windows(group: pa.Table) -> pa.Table:
+    if group.column("around").null_count:
+        return _answer_strings(group)
     unpacked = lambda name, kind: [np.frombuffer(_unpack(x.as_py()), kind) for x in group.column(name)]
     ids = unpacked("ids", np.int64)
     at = np.cumsum([0, *map(len, ids)])
     around = np.concatenate(unpacked("around", np.uint8)).reshape(-1, AROUND)
     fits = np.unpackbits(np.concatenate(unpacked("fits", np.uint8)).reshape(len(around), -1), axis=1, count=OFFSETS).astype(bool)
     found = np.packbits(repeated_windows(around, fits, np.concatenate(ids)), axis=1)
-    return pa.table({"range": group.column("range"), "block": group.column("block"), "repeated": pa.array(
-        [_pack(found[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())})
+    return _answers(group, [found[a:b] for a, b in zip(at[:-1], at[1:])])
+
+
+def _covered(places: _Places, row: dict) -> np.ndarray:
+    """Which bytes of a block are repeated."""
+    cover = np.zeros(len(places.data) + 1, dtype=np.int32)
+
+    def add(starts: np.ndarray, ends: np.ndarray) -> None:
+        np.add.at(cover, starts, 1)
+        np.add.at(cover, ends, -1)
+
+    at, strings = places.at, places.strings
+    earlier, first = _first_places(places, row)
+    document = places.documents(at)
+    same = strings.first[strings.which]  # the first place in the block with the same surroundings
+    whole = earlier[strings.which] | (document > document[same])
+    add((at - places.before)[whole], (at + ANCHOR + places.after)[whole])
+    # Other places in the first document have the windows of its first one.
+    found = np.zeros((len(at), OFFSETS), dtype=bool)
+    rows = _by_anchor(places, first)
+    found[rows] = np.unpackbits(_unpacked(row["windows"], BY_ANCHOR).reshape(len(rows), -(-OFFSETS // 8)), axis=1, count=OFFSETS)
+    for piece, (place, k, windows) in enumerate(_windows(places, first)):
+        found[place, k] = _unpacked(row["windows"], piece).astype(bool)[windows.which] | (document[place] > document[place[windows.first]][windows.which])
+    which, k = np.nonzero(found[same] & ~whole[:, None])
+    add(at[which] - k, at[which] - k + WINDOW)
+    return np.cumsum(cover)[:-1] > 0
 
 
 def _results(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Repeated runs of every document, and the hash of what is left."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data, offsets, at, hashes = _candidates(row, bits, common=False)
-            ids = np.array(row["doc_ids"], dtype=np.int64)
-            cover = np.zeros(len(data) + 1, dtype=np.int32)
-            if len(at):
-                around, fits = _surroundings(data, offsets, at)
-                first, same = _distinct(around, fits)
-                order = first[np.argsort(hashes[first], kind="stable")]
-                found = np.zeros(fits.shape, dtype=bool)
-                answers = b"".join(_unpack(a["repeated"]) for a in row["windows"])
-                found[order] = np.unpackbits(np.frombuffer(answers, np.uint8).reshape(len(order), -1), axis=1, count=OFFSETS)
-                document = ids[np.searchsorted(offsets, at, side="right") - 1]
-                found = np.where((document > document[same])[:, None], fits, found[same])
-                which, k = np.nonzero(found)
-                starts = at[which] - k  # every window has one anchor, so no start comes twice
-                cover[starts] += 1
-                cover[starts + WINDOW] -= 1
-            if row["common"]:
-                earlier, number = np.sort(np.array(row["earlier"] or [], dtype=np.int64)), 0
-                for starts, first, same in _common_windows(data, offsets, _candidates(row, bits, common=True)[2]):
-                    document = ids[np.searchsorted(offsets, starts, side="right") - 1]
-                    elsewhere = np.isin(np.arange(number, number + len(first)), earlier)
-                    starts = starts[elsewhere[same] | (document > document[first[same]])]
-                    cover[starts] += 1
-                    cover[starts + WINDOW] -= 1
-                    number += len(first)
-            covered = np.cumsum(cover)[:-1] > 0
-            starts, ends, digests = [], [], []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                edge = np.flatnonzero(np.diff(covered[a:b].astype(np.int8), prepend=0, append=0))
-                starts.append(edge[::2])
-                ends.append(edge[1::2])
-                digests.append(sha256(data[a:b][~covered[a:b]].tobytes() if len(edge) else data[a:b].tobytes()).hexdigest())
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": pa.array(np.diff(offsets)),
-                "starts": pa.array(starts, pa.list_(pa.int64())), "ends": pa.array(ends, pa.list_(pa.int64())),
-                "kept_sha256": pa.array(digests, pa.string())})
+    for row in _rows(batches):
+        places = _places(row, bits)
+        data, offsets, covered = places.data, places.offsets, _covered(places, row)
+        starts, ends, digests = [], [], []
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            edge = np.flatnonzero(np.diff(covered[a:b].astype(np.int8), prepend=0, append=0))
+            starts.append(edge[::2])
+            ends.append(edge[1::2])
+            digests.append(sha256(data[a:b][~covered[a:b]].tobytes() if len(edge) else data[a:b].tobytes()).hexdigest())
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": pa.array(np.diff(offsets)),
+            "starts": pa.array(starts, pa.list_(pa.int64())), "ends": pa.array(ends, pa.list_(pa.int64())),
+            "kept_sha256": pa.array(digests, pa.string())})
 
 
 def repeated_passages(documents: DataFrame, common: int = COMMON) -> DataFrame:
@@ -364,8 +458,8 @@ def repeated_passages(documents: DataFrame, common: int = COMMON) -> DataFrame:
     with an id: doc_id, n_bytes, starts and ends (of the maximal repeated
     runs, in bytes, end exclusive) and kept_sha256 (of the other bytes). Of
     rows that share an id none counts as earlier than the other. ``common``
-    only says which anchors are compared as rows of their own; results are
-    the same for every value.
+    only says around which anchors windows are spread by their own hashes;
+    results are the same for every value.
     """
     block = "block long, doc_ids array<long>, sizes array<long>, data binary"
     blocks = stored(documents.where("doc_id IS NOT NULL")
@@ -377,18 +471,17 @@ def repeated_passages(documents: DataFrame, common: int = COMMON) -> DataFrame:
         blocks = blocks.repartition(tasks, "block")
     bits = range_bits(4 * total * 2 // OFFSETS)  # an anchor's surroundings take the room of several keys
     shared = (blocks.mapInArrow(lambda b: _ask_anchors(b, bits), "range int, block long, anchors binary")
-              .groupBy("range").applyInArrow(lambda g: _shared_anchors(g, common), "range int, block long, shared binary, common boolean")
-              .groupBy("block").agg(F.collect_list(F.struct("range", "shared")).alias("answers"), F.max("common").alias("common")))
+              .groupBy("range").applyInArrow(lambda g: _shared_anchors(g, common), "range int, block long, shared binary")
+              .groupBy("block").agg(F.collect_list(F.struct("range", "shared")).alias("answers")))
     known = stored(shared, "shared-anchors")
+    by_block = lambda answers, name: answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("piece", "range", "repeated"))).alias(name))
+    surroundings = by_block(blocks.join(known, "block", "left").mapInArrow(lambda b: _ask_surroundings(b, bits), QUESTION)
+                            .groupBy("range").applyInArrow(_answer_strings, ANSWER), "surroundings")
+    known = stored(known.join(surroundings, "block", "left"), "shared-surroundings")
     with_anchors = blocks.join(known, "block", "left")
-    windows = (with_anchors.mapInArrow(lambda b: _ask_windows(b, bits), "range int, block long, around binary, fits binary, ids binary")
-               .groupBy("range").applyInArrow(_answer_windows, "range int, block long, repeated binary")
-               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "repeated"))).alias("windows")))
-    asked = stored(with_anchors.where("common").mapInArrow(lambda b: _ask_common(b, bits), "block long, number long, doc_id long, window binary"),
-                   "common-windows")
-    first = asked.groupBy("window").agg(F.min("doc_id").alias("first"))
-    earlier = asked.join(first, "window").where("first < doc_id").groupBy("block").agg(F.collect_list("number").alias("earlier"))
-    return (with_anchors.join(windows, "block", "left").join(earlier, "block", "left")
+    windows = by_block(with_anchors.mapInArrow(lambda b: _ask_windows(b, bits), QUESTION)
+                       .groupBy("range", F.col("piece") == BY_ANCHOR).applyInArrow(_answer_windows, ANSWER), "windows")
+    return (with_anchors.join(windows, "block", "left")
             .mapInArrow(lambda b: _results(b, bits),
                         "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept_sha256 string"))
 

@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metered.llm import (chat_format, components, decontamination, deobfuscation, exact_duplicates, hidden_markov, language_model,
-                         mixing, near_duplicates, range_coder, repeated_passages, secret_scan, token_files, toxicity)
+                         mixing, near_duplicates, range_coder, repeated_passages, secret_scan, tables, token_files, toxicity)
 from metered.llm.queries import tokenizer_content
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,6 +140,15 @@ def test_repeated_passages_match_a_search_of_every_window(spark, rows, nothing,
     assert repeated_passages.passage_digests(nothing, common).count() == 0
 
 
+def test_common_passages_take_little_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "checkpoint_dir", lambda _: str(tmp_path))
+    texts = [words(random.Random(i % 40), 300) for i in range(320)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = by_id(repeated_passages.passage_digests(documents, common=1))
+    assert all(found[i]["n_removed"] == found[i]["n_bytes"] for i in range(40, 320))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 4 * sum(len(t.encode()) for t in texts)
+
+
 def test_rows_that_share_an_id_repeat_only_earlier_documents(spark):
     text = "One long sentence that is far longer than any window, for all it is worth."
     documents = spark.createDataFrame([(5, text), (5, text), (6, text), (None, text)], "doc_id long, text string").coalesce(1)
