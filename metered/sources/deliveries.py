@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from metered.sources import moves
 from metered.sources.raw_trips import TRIP_COLUMN_ORDER
-from metered.sources.warehouse import PARTITION_COLUMN, _file_system, path_exists
+from metered.sources.warehouse import PARTITION_COLUMN, _file_system, one_partition_per_file, path_exists
 
 COMPACTED = "_compacted"
 FILE_NAME = r"^(delivery-[^.]+)\."
@@ -106,10 +106,8 @@ def compact_month(spark: SparkSession, path: str, target_bytes: int = 128 << 20)
 def _rewrite_hours(spark: SparkSession, path: str, files: dict[int, int], deliveries: set[str], log: list[str]) -> None:
     """Write each hour in ``files`` as that many files, note whose rows they hold, and swap them in."""
     staged = f"{moves.STAGED}/{moves.new_name()}"
-    of_hour = F.element_at(F.create_map(*[F.lit(x) for pair in files.items() for x in pair]), F.col(PARTITION_COLUMN))
-    part = F.pmod(F.xxhash64("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount"), of_hour)
-    (read_stored_trips(spark, path).where(F.col(PARTITION_COLUMN).isin(list(files))).repartition(sum(files.values()), PARTITION_COLUMN, part)
-     .write.partitionBy(PARTITION_COLUMN).parquet(f"{path}/{staged}"))
+    rows = read_stored_trips(spark, path).where(F.col(PARTITION_COLUMN).isin(list(files)))
+    one_partition_per_file(rows, files).write.partitionBy(PARTITION_COLUMN).parquet(f"{path}/{staged}")
     marks = [f"{COMPACTED}/{key}" for key in deliveries]
     for mark in marks:
         fs, file = _file_system(spark, f"{path}/{staged}/{mark}")

@@ -29,6 +29,7 @@ from metered.functions.rules import DEFAULT_BOUNDS, CleaningBounds
 from metered.operators.cleaning import clean_trips
 from metered.operators.joins import broadcast_if_small
 from metered.sources.raw_trips import conform_raw, stack_by_name
+from metered.sources.warehouse import one_partition_per_file
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,19 @@ MAX_FILE_AGE = "36500d"
 
 def raw_trip_stream(spark: SparkSession, feeds: Sequence[Feed],
                     max_files_per_trigger: int | None = None,
-                    max_file_age: str = MAX_FILE_AGE) -> DataFrame:
-    """Streaming R: every feed's arriving files, conformed and stacked."""
+                    max_file_age: str = MAX_FILE_AGE,
+                    max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming R: every feed's arriving files, conformed and stacked.
+
+    A limit in files takes the place of one in bytes.
+    """
     frames = []
     for feed in feeds:
         reader = spark.readStream.schema(feed.schema).option("maxFileAge", max_file_age)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        elif max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
         if feed.archive:
             reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", feed.archive)
         frames.append(conform_raw(reader.parquet(feed.folder)))
@@ -92,12 +99,17 @@ def _start_with_state_partitions(spark: SparkSession, writer, partitions: int) -
 # Files that a micro-batch writes at most for each pickup hour.
 FILES_PER_HOUR = 2
 
+# Bytes of each feed that a micro-batch takes, so that its files and the tasks
+# that write them have a bounded size however much has arrived.
+BATCH_BYTES = 1 << 30
+
 
 def stream_clean_trips(spark: SparkSession, feeds: Sequence[Feed], table_path: str,
                        checkpoint: str, bounds: CleaningBounds = DEFAULT_BOUNDS,
                        available_now: bool = True, interval: str = "1 minute",
                        max_files_per_trigger: int | None = None,
-                       files_per_hour: int = FILES_PER_HOUR) -> StreamingQuery:
+                       files_per_hour: int = FILES_PER_HOUR,
+                       max_bytes_per_trigger: int = BATCH_BYTES) -> StreamingQuery:
     """Clean arriving trips and append them to an hour-partitioned Parquet table.
 
     Each micro-batch gathers its rows by pickup hour before it writes, so it
@@ -105,9 +117,8 @@ def stream_clean_trips(spark: SparkSession, feeds: Sequence[Feed], table_path: s
     With ``available_now`` the query processes every file present, in
     micro-batches, and stops; otherwise it keeps running on ``interval``.
     """
-    clean = clean_trips(raw_trip_stream(spark, feeds, max_files_per_trigger), bounds)
-    part = F.pmod(F.xxhash64("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance"), F.lit(files_per_hour))
-    clean = clean.repartition(24 * files_per_hour, "hour_of_day", part)
+    raw = raw_trip_stream(spark, feeds, max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
+    clean = one_partition_per_file(clean_trips(raw, bounds), dict.fromkeys(range(24), files_per_hour))
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .partitionBy("hour_of_day")
               .option("path", table_path).option("checkpointLocation", checkpoint))

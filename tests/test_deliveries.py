@@ -136,6 +136,14 @@ def test_large_hours_keep_several_files_and_a_compact_month_is_left_alone(spark,
     assert all(r["files_before"] == r["files_after"] == 1 for r in again) and {f for _, _, names in os.walk(path) for f in names} == files
 
 
+def test_no_task_writes_more_than_one_file(spark, sf0001):
+    files = {hour: 1 + hour % 3 for hour in range(24)}
+    spread = warehouse.one_partition_per_file(MonthSource(spark, sf0001).clean(), files)
+    hours = spread.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("hour_of_day").alias("hours")).collect()
+    assert all(len(r["hours"]) == 1 for r in hours)
+    assert Counter(r["hours"][0] for r in hours) == files
+
+
 def test_a_compacted_delivery_stays_in_the_month(spark, sf0001, deliveries_of, scratch_dir):
     _, main, late = deliveries_of(sf0001)
     warehouse.write_clean_trips(cleaning.clean_trips(main), scratch_dir)

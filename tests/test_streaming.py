@@ -54,6 +54,17 @@ def test_clean_stream_restarts_without_loss_or_repeats(spark, sf0001, scratch_di
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_large_arrivals_are_cleaned_in_bounded_batches(spark, sf0001, scratch_dir):
+    month = MonthSource(spark, sf0001)
+    feeds, arrivals = _land_in_three_arrivals(spark, month, f"{scratch_dir}/landing")
+    for arrive in arrivals:
+        arrive()
+    query = streaming.stream_clean_trips(spark, feeds, f"{scratch_dir}/clean", f"{scratch_dir}/cp", max_bytes_per_trigger=1)
+    _run(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) > 1
+    assert streaming.read_stream_table(spark, f"{scratch_dir}/clean").count() == month.clean().count()
+
+
 def test_hourly_stream_equals_batch_report(spark, sf0001, scratch_dir):
     month = MonthSource(spark, sf0001)
     feeds, arrivals = _land_in_three_arrivals(spark, month, f"{scratch_dir}/landing")
