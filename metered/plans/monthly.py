@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metered.functions.rules import DEFAULT_BOUNDS, CleaningBounds, passes_all
+from metered.functions.rules import DEFAULT_BOUNDS, CleaningBounds
 from metered.operators import cleaning, fare_model, reports
 from metered.sources import catalog, warehouse
 from metered.sources.zones import read_zones_csv, write_zones_csv
@@ -39,25 +39,30 @@ class CleanMonthResult:
         return self.raw_rows - self.clean_rows
 
 
+def clean_month_rows(raw: DataFrame, bounds: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """The clean rows of a month, spread by pickup hour for writing.
+
+    Only rows that stay are moved, and without the duration and speed, which
+    follow from their other columns.
+    """
+    kept = cleaning.clean_trips(raw, bounds).drop("trip_duration_mins", "speed_mph")
+    spread = kept.hint("rebalance", warehouse.PARTITION_COLUMN)
+    return cleaning.derive_trip_features(spread.drop(warehouse.PARTITION_COLUMN))
+
+
 def clean_month(spark: SparkSession, raw: DataFrame, root: str, year: int, month: int,
                 bounds: CleaningBounds = DEFAULT_BOUNDS) -> CleanMonthResult:
     """Clean a month of raw trips and replace its processed folder.
 
-    The month is read once. Rows are spread by pickup hour first (the
-    rebalance that sizes the output files), then the funnel counts (raw
-    rows, rows passing rules 1-6, clean rows) are observed and the rules
-    applied in the writing tasks. Metrics of the writing (result) stage are
-    applied once per partition, so retried or speculative tasks after a
-    lost executor cannot count twice. The written folder is then re-read
-    to report its row and column counts.
+    One aggregate counts the funnel (raw rows, rows passing rules 1-6, clean
+    rows); it reads only the columns that the rules need, and retried tasks
+    cannot count twice. The clean rows are then spread by pickup hour (the
+    rebalance that sizes the output files) and written. The written folder is
+    re-read to report its row and column counts.
     """
     path = warehouse.processed_month_folder(root, year, month)
-    funnel = Observation("cleaning_funnel")
-    spread = cleaning.derive_trip_features(raw).hint("rebalance", warehouse.PARTITION_COLUMN)
-    clean = (spread.observe(funnel, *cleaning.funnel_metrics(bounds))
-             .where(passes_all(bounds.rules())))
-    warehouse.write_clean_trips(clean, path, rebalance=False)
-    counts = funnel.get
+    counts = cleaning.cleaning_funnel(raw, bounds).first()
+    warehouse.write_clean_trips(clean_month_rows(raw, bounds), path, rebalance=False)
     written = warehouse.read_clean_trips(spark, path)
     result = CleanMonthResult(path=path, raw_rows=int(counts["raw_rows"]),
                               after_value_rules=int(counts["after_value_rules"]),

@@ -35,6 +35,13 @@ def test_overwrite_replaces_only_the_month(spark, sf0001, scratch_dir):
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
 
 
+def test_only_clean_rows_are_moved_and_without_derived_measures(spark, sf0001):
+    plan = monthly.clean_month_rows(MonthSource(spark, sf0001).raw())._jdf.queryExecution().optimizedPlan().toString()
+    above, moved = re.split("RebalancePartitions", plan)
+    assert "AS speed_mph" in above and "Filter" not in above
+    assert "Filter" in moved and "AS speed_mph" not in moved
+
+
 def test_zone_csv_round_trip_keeps_labels(spark, scratch_dir):
     # Made-up lookup rows with the awkward labels the real lookup carries.
     zones = spark.createDataFrame(
