@@ -9,10 +9,9 @@ doc_id, so every document's place in the whole stream is known.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, compress, count, islice
+from itertools import compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metered.llm import range_coder
-from metered.llm.text_arrays import slices
+from metered.llm.text_arrays import flat_text, slices
 
 SECTION_TOKENS = 2048 * range_coder.BLOCK
 CACHED_CHARACTERS = 16_000_000
@@ -29,17 +28,29 @@ CACHED_CHARACTERS = 16_000_000
 SECTION = ("part int, section int, doc_ids array<long>, lengths array<long>, n_tokens long, frequencies binary, "
            "blocks array<binary>, checksums array<long>")
 
-#: A space before anything but white space starts a new word in byte-level vocabularies, whatever stands around it.
-WORD_START = re.compile(r"(?= \S)")
-OTHER_SPACE = re.compile(r" (?!\S)")
 SIDE_BY_SIDE = 256  # words encoded in one call
 
+#: White space outside ASCII, as the first three bytes of its UTF-8 form.
+WIDE_SPACES = [int.from_bytes(c.encode().ljust(3, b"\0")) for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
-def _words(text: str) -> list[str]:
-    """A text's words without the space that starts them; what comes before the first has a space put before it."""
-    words = text.split(" ") if not OTHER_SPACE.search(text) else [w[i > 0:] for i, w in enumerate(WORD_START.split(text))]
-    words[0] = " " + words[0]
-    return words
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start in flat texts: with each text, and with a space before anything but white space.
+
+    Such a space starts a new word in byte-level vocabularies, whatever stands around it.
+    """
+    spaces = np.flatnonzero(data == 32)
+    ahead = np.append(data, np.zeros(3, np.uint8))
+    after = ahead[spaces + 1]
+    starts = np.zeros(len(data), dtype=bool)
+    starts[spaces] = after > 32
+    wide = spaces[after > 127]
+    code = ahead[wide + 1].astype(np.int64) << 16 | ahead[wide + 2].astype(np.int64) << 8 | ahead[wide + 3]
+    starts[wide] = ~(np.isin(code, WIDE_SPACES) | np.isin(code & 0xFFFF00, WIDE_SPACES))
+    full = offsets[:-1] < offsets[1:]
+    starts[offsets[1:][full] - 1] = False
+    starts[offsets[:-1][full]] = True
+    return np.flatnonzero(starts)
 
 
 class WordCachingTokenizer:
@@ -69,13 +80,14 @@ class WordCachingTokenizer:
     def _learn(self, words: list[str]) -> None:
         """Encode new words and keep their ids.
 
-        Words without further spaces are encoded side by side, which saves a
-        call for each; there, an id that starts with a space starts a word.
+        Words whose only space is their first character are encoded side by
+        side, which saves a call for each; there, an id that starts with a
+        space starts a word.
         """
-        plain = np.array([" " not in w for w in words])
+        plain = np.array([w.rfind(" ") == 0 for w in words])
         joined = list(compress(words, plain))
-        runs = [" " + " ".join(joined[a:a + SIDE_BY_SIDE]) for a in range(0, len(joined), SIDE_BY_SIDE)]
-        others = [w[1:] if w[0] == " " else " " + w for w in compress(words, ~plain)]
+        runs = ["".join(joined[a:a + SIDE_BY_SIDE]) for a in range(0, len(joined), SIDE_BY_SIDE)]
+        others = list(compress(words, ~plain))
         found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(runs + others, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.int32), *found[:len(runs)]])
         starts = np.flatnonzero(self.spaced[ids])
@@ -87,19 +99,23 @@ class WordCachingTokenizer:
         self.ids = np.concatenate([self.ids, ids, *found[len(runs):]])
         self.characters += sum(map(len, words))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
         if self.characters > CACHED_CHARACTERS:
             self._forget()
-        words = [_words(t) for t in texts]
-        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        data, offsets = flat_text(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        starts = _word_starts(data, offsets)
+        # Arrow finds the distinct words, so that only these become Python strings.
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        numbers = np.fromiter(map(self.numbers.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)[words.indices.to_numpy()]
         new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.sizes)))[::-1]
         if new:
             self._learn(new)
         sizes = self.sizes[numbers]
         before = np.concatenate([[0], np.cumsum(sizes)])
         places = np.repeat(self.starts[numbers] - before[:-1], sizes) + np.arange(before[-1])
-        return self.ids[places], np.diff(before[np.cumsum([0, *map(len, words)])])
+        return self.ids[places], np.diff(before[np.searchsorted(starts, offsets)])
 
 
 _tokenizers: dict[int, WordCachingTokenizer] = {}
@@ -128,9 +144,9 @@ def _sections(batches: Iterator[pa.RecordBatch], content: str, end_id: int) -> I
                                           names=["part", "section", "doc_ids", "lengths", "n_tokens", "frequencies", "blocks", "checksums"])
 
     for batch in batches:
-        for some in slices(batch, "text", 1 << 20):
+        for some in slices(batch, "text"):
             doc_ids += some.column(0).to_pylist()
-            found, sizes = tokenizer.encode(some.column(1).to_pylist())
+            found, sizes = tokenizer.encode(some.column(1))
             ids.append(np.insert(found, np.cumsum(sizes), end_id))
             lengths += (sizes + 1).tolist()
             size += len(ids[-1])

@@ -275,6 +275,20 @@ def test_word_cache_gives_the_ids_of_whole_texts():
     assert [i.tolist() for i in np.split(ids, np.cumsum(lengths)[:-1])] == whole
 
 
+def test_tokenizer_looks_each_distinct_word_up_once():
+    cached, asked = token_files.WordCachingTokenizer(tokenizer_content()), []
+
+    class Numbers(type(cached.numbers)):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    cached.numbers = Numbers(cached.numbers.default_factory)
+    ids, lengths = cached.encode(["one two three" + " two three" * 1000, "one"])
+    assert sorted(asked) == [" three", " two", "one"]
+    assert lengths.tolist() == [2003, 1] and len(set(ids.tolist())) == 3
+
+
 def test_forward_recursion_equals_summing_over_all_paths():
     rng = np.random.default_rng(1)
     k = hidden_markov.STATES
