@@ -23,7 +23,7 @@ from metered.llm import range_coder
 from metered.llm.text_arrays import flat_text, slices
 
 SECTION_TOKENS = 2048 * range_coder.BLOCK
-CACHED_CHARACTERS = 16_000_000
+CACHED_CHARACTERS = 8_000_000
 
 SECTION = ("part int, section int, doc_ids array<long>, lengths array<long>, n_tokens long, frequencies binary, "
            "blocks array<binary>, checksums array<long>")
@@ -71,11 +71,21 @@ class WordCachingTokenizer:
             raise ValueError("the tokenizer has special tokens that depend on spaces")
         self.spaced = np.zeros(self.vocabulary, dtype=bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = defaultdict(count().__next__)  # numbers words as they are first asked for
         self.ids, self.starts, self.sizes, self.characters = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        self.again = np.zeros(0, dtype=bool)  # which words were asked for again after they were learnt
+
+    def _forget(self) -> None:
+        """Keep only words that were asked for again, or none if these alone fill half of the room."""
+        words = list(compress(self.numbers, self.again))
+        self.characters = sum(map(len, words))
+        if self.characters > CACHED_CHARACTERS // 2:
+            words, self.characters, self.again = [], 0, np.zeros_like(self.again)
+        self.numbers = defaultdict(count(len(words)).__next__, zip(words, count()))
+        starts, self.sizes = self.starts[self.again], self.sizes[self.again]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.ids = self.ids[np.repeat(starts - self.starts, self.sizes) + np.arange(self.sizes.sum())]
+        self.again = np.zeros(len(words), dtype=bool)
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words and keep their ids.
@@ -97,6 +107,7 @@ class WordCachingTokenizer:
         sizes[~plain], places[~plain] = other_sizes, len(ids) + np.cumsum(other_sizes) - other_sizes
         self.starts, self.sizes = np.append(self.starts, places + len(self.ids)), np.append(self.sizes, sizes)
         self.ids = np.concatenate([self.ids, ids, *found[len(runs):]])
+        self.again = np.append(self.again, np.zeros(len(words), dtype=bool))
         self.characters += sum(map(len, words))
 
     def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +119,9 @@ class WordCachingTokenizer:
         # Arrow finds the distinct words, so that only these become Python strings.
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        numbers = np.fromiter(map(self.numbers.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)[words.indices.to_numpy()]
+        asked = np.fromiter(map(self.numbers.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        self.again[asked[asked < len(self.again)]] = True
+        numbers = asked[words.indices.to_numpy()]
         new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.sizes)))[::-1]
         if new:
             self._learn(new)

@@ -289,6 +289,16 @@ def test_tokenizer_looks_each_distinct_word_up_once():
     assert lengths.tolist() == [2003, 1] and len(set(ids.tolist())) == 3
 
 
+def test_tokenizer_with_little_room_keeps_the_words_it_needs_again(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_CHARACTERS", 100)
+    cached = token_files.WordCachingTokenizer(tokenizer_content())
+    for i in range(40):
+        text = f"often unseen{i} often seldom{i}, Often"
+        assert cached.encode([text])[0].tolist() == cached.tokenizer.encode(text, add_special_tokens=False).ids
+        assert i == 0 or " often" in cached.numbers
+    assert " unseen1" not in cached.numbers and cached.characters < 200
+
+
 def test_forward_recursion_equals_summing_over_all_paths():
     rng = np.random.default_rng(1)
     k = hidden_markov.STATES
