@@ -33,16 +33,32 @@ SIDE_BY_SIDE = 256  # words encoded in one call
 #: White space outside ASCII, as the first three bytes of its UTF-8 form.
 WIDE_SPACES = [int.from_bytes(c.encode().ljust(3, b"\0")) for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
+#: Marks that often end a word, and what they are cut off from: the last two bytes of ASCII letters and digits
+#: and of Latin, Greek and Cyrillic letters.
+MARKS = ".,;:!?"
+IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+BEFORE_MARK = np.zeros((256, 256), dtype=bool)
+BEFORE_MARK[:, [ord(c) for c in map(chr, range(128)) if c.isalnum()]] = True
+BEFORE_MARK[tuple(zip(*(c.encode() for c in map(chr, range(128, 0x530)) if c.isalpha())))] = True
+
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words start in flat texts: with each text, and with a space before anything but white space.
+    """Where words start in flat texts: with each text, with a space before anything but white space, with a line
+    break between anything but white space, and with a mark that ends a word.
 
-    Such a space starts a new word in byte-level vocabularies, whatever stands around it.
+    Byte-level vocabularies start a new word there too, whatever stands around it. Without its mark, a word is more
+    often one that was seen before.
     """
-    spaces = np.flatnonzero(data == 32)
     ahead = np.append(data, np.zeros(3, np.uint8))
+    marks = np.flatnonzero(IS_MARK[data] & (ahead[1:-2] <= 32))
+    marks = marks[marks > 1]
+    breaks = np.flatnonzero(data == 10)
+    before = data[breaks - 1]
+    breaks = breaks[(before > 32) & (before < 128)]
+    spaces = np.concatenate([np.flatnonzero(data == 32), breaks])
     after = ahead[spaces + 1]
     starts = np.zeros(len(data), dtype=bool)
+    starts[marks] = BEFORE_MARK[data[marks - 2], data[marks - 1]]
     starts[spaces] = after > 32
     wide = spaces[after > 127]
     code = ahead[wide + 1].astype(np.int64) << 16 | ahead[wide + 2].astype(np.int64) << 8 | ahead[wide + 3]
@@ -56,9 +72,9 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordCachingTokenizer:
     """A byte-level tokenizer that remembers the ids of words it has seen.
 
-    Texts are cut where a space starts a word, and pieces are encoded one by
-    one, which gives the same ids as whole texts. Special tokens must not hold
-    spaces or take those around them.
+    Texts are cut where a space, line break or mark starts a word, and pieces
+    are encoded one by one, which gives the same ids as whole texts. Special
+    tokens must not hold these or take spaces around them.
     """
 
     def __init__(self, content: str):
@@ -67,10 +83,10 @@ class WordCachingTokenizer:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        if any(" " in t.content or t.lstrip or t.rstrip or t.single_word for t in self.tokenizer.get_added_tokens_decoder().values()):
-            raise ValueError("the tokenizer has special tokens that depend on spaces")
+        if any(set(t.content) & {" ", "\n", *MARKS} or t.lstrip or t.rstrip or t.single_word for t in self.tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("the tokenizer has special tokens that depend on spaces or hold marks")
         self.spaced = np.zeros(self.vocabulary, dtype=bool)
-        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(("Ġ", "Ċ"))]] = True
         self.numbers = defaultdict(count().__next__)  # numbers words as they are first asked for
         self.ids, self.starts, self.sizes, self.characters = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         self.again = np.zeros(0, dtype=bool)  # which words were asked for again after they were learnt
@@ -90,11 +106,11 @@ class WordCachingTokenizer:
     def _learn(self, words: list[str]) -> None:
         """Encode new words and keep their ids.
 
-        Words whose only space is their first character are encoded side by
-        side, which saves a call for each; there, an id that starts with a
-        space starts a word.
+        Words whose only white space is a space or line break at their start
+        are encoded side by side, which saves a call for each; there, an id
+        that starts with one of these starts a word.
         """
-        plain = np.array([w.rfind(" ") == 0 for w in words])
+        plain = np.array([w[0] in " \n" and w.split() == [w[1:]] for w in words])
         joined = list(compress(words, plain))
         runs = ["".join(joined[a:a + SIDE_BY_SIDE]) for a in range(0, len(joined), SIDE_BY_SIDE)]
         others = list(compress(words, ~plain))

@@ -275,6 +275,21 @@ def test_word_cache_gives_the_ids_of_whole_texts():
     assert [i.tolist() for i in np.split(ids, np.cumsum(lengths)[:-1])] == whole
 
 
+def test_words_are_cut_off_from_marks_and_line_breaks_with_the_same_ids():
+    cached = token_files.WordCachingTokenizer(tokenizer_content())
+    letters = [chr(c) for c in range(1, 0x600)] + ["日", "\u3000", "\u2028", "😀"]
+    rng = random.Random(5)
+    parts = [*" \n\n.,;:!?'", "  ", "\n\n", ". ", ".\n", "a", "Word", "'s", "é", "7", "²", "\t", "\u3000", "<|endoftext|>"]
+    texts = [f"x{c}. {c}, a{c}\n{c}b{c}!\n\n{c}?" for c in letters] + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20000)]
+    ids, lengths = cached.encode(texts)
+    whole = [e.ids for e in cached.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [i.tolist() for i in np.split(ids, np.cumsum(lengths)[:-1])] == whole
+
+    seen = len(cached.numbers)
+    cached.encode(["An unseen word. An unseen, word\nAn unseen: word! Unseen\nAn"])
+    assert {" unseen", " word", "\nAn"} <= set(cached.numbers) and len(cached.numbers) - seen <= 6
+
+
 def test_tokenizer_looks_each_distinct_word_up_once():
     cached, asked = token_files.WordCachingTokenizer(tokenizer_content()), []
 
